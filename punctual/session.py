@@ -52,3 +52,35 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    The package is zipped once per application into the shared folder and
+    added with ``addPyFile``, the usual way to ship code to executors.
+    Workers that can already import it (an installed package) are unaffected.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    import punctual
+
+    root = os.path.dirname(os.path.abspath(punctual.__file__))
+    target = f"{shared_folder(spark)}/punctual-code/{app}/punctual.zip"
+    if "://" not in target:
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.paths import path_key
+from punctual.session import ship_package
 
 TIMETABLE_MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "stop_times.txt")
 
@@ -95,6 +96,7 @@ def extract_members(
     members give no row; other members are ignored. The folder of an archive
     is its landing path from ``gtfs/`` on, so the layout mirrors landing.
     """
+    ship_package(archives.sparkSession)
     src = archives.select(
         F.col(path_col).alias("path"), path_key(path_col).alias("key"), "content"
     )
