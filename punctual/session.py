@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,21 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Every executor can read and write it, so it is where jobs cut lineage and
-    keep intermediate tables. A session without the setting is an error: a
-    machine-local fallback would break as soon as a task runs elsewhere.
+    keep intermediate tables. On a cluster a session without the setting is
+    an error, since a machine-local folder breaks as soon as a task runs
+    elsewhere; a local-mode session gets a fresh folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A local-mode session runs on one machine, so a fresh local folder is shared.
+        folder = tempfile.mkdtemp(prefix="punctual-")
+        spark.sparkContext.setCheckpointDir(folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -102,11 +102,11 @@ def new_files(
         if keys is not None:
             seen_parts.append(keys.select(F.lit(feed).alias("feed"), "_key"))
     if not seen_parts:
-        return files.drop("_key")
+        return files.select("path", "feed")
     seen = seen_parts[0]
     for part in seen_parts[1:]:
         seen = seen.unionByName(part)
-    return files.join(seen.distinct(), ["feed", "_key"], "left_anti").drop("_key")
+    return files.join(seen.distinct(), ["feed", "_key"], "left_anti").select("path", "feed")
 
 
 def lineage_columns(
