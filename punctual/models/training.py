@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.session import shared_folder
+from punctual.session import run_folder, shared_folder
 from punctual.settings import (
     FEATURE_COLUMNS,
     LABEL_COLUMN,
@@ -122,8 +122,16 @@ def forest_pipeline(
 
 
 def fit_forest(train: DataFrame, **kwargs) -> PipelineModel:
-    """Fit the forest pipeline on training rows (which need the label column)."""
-    return forest_pipeline(**kwargs).fit(train.withColumn("label", label_as_double()))
+    """Fit the forest pipeline on training rows (which need the label column).
+
+    The fitted model is saved to the shared folder and loaded back: the
+    loaded copy carries no training summary, which would otherwise tie the
+    model to the session and can make its scoring tasks unserialisable.
+    """
+    model = forest_pipeline(**kwargs).fit(train.withColumn("label", label_as_double()))
+    path = run_folder(train.sparkSession, "forest")
+    model.write().save(path)
+    return PipelineModel.load(path)
 
 
 def with_predictions(model: Transformer, df: DataFrame) -> DataFrame:

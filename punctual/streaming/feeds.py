@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from punctual.sources import feeds, landing
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
 def _batch_writer(bronze_dir: str, ingested_at: dt.datetime | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = feeds.decode_feed_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -49,6 +52,7 @@ def start_feed_stream(
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.pb")
     )
