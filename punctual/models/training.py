@@ -50,7 +50,7 @@ def split_order(df: DataFrame) -> list[Column]:
     return [c.asc_nulls_first() for c in order]
 
 
-def test_size(n: int, test_fraction: float = TEST_FRACTION) -> int:
+def holdout_size(n: int, test_fraction: float = TEST_FRACTION) -> int:
     """Rows held out of ``n``: ``max(1, floor(n * test_fraction))``."""
     return max(1, int(math.floor(n * test_fraction)))
 
@@ -72,7 +72,7 @@ def chronological_split(
     n = df.count()
     if n < 2:
         raise NotEnoughRows(f"need at least 2 usable rows to split, got {n}")
-    k = test_size(n, test_fraction)
+    k = holdout_size(n, test_fraction)
     order = split_order(df)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
