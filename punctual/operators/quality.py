@@ -271,8 +271,10 @@ def check_allowed_values(df: DataFrame, column: str, values) -> DataFrame:
 
 def check_row_count(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Bronze and silver row counts; passes when silver is not empty."""
-    b = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    s = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-    return b.crossJoin(s).select(
-        "bronze_rows", "silver_rows", (F.col("silver_rows") > 0).alias("passed")
+    b = bronze.select(F.lit(1).alias("_b"), F.lit(0).alias("_s"))
+    s = silver.select(F.lit(0).alias("_b"), F.lit(1).alias("_s"))
+    counts = b.unionByName(s).agg(
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("bronze_rows"),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("silver_rows"),
     )
+    return counts.select("bronze_rows", "silver_rows", (F.col("silver_rows") > 0).alias("passed"))

@@ -8,7 +8,7 @@ managed tables of a schema created with an explicit location.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -72,8 +72,6 @@ def publish_table(
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{where}")
-    from pyspark.sql import Observation
-
     obs = Observation(f"publish_{schema}_{name}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(
