@@ -1,4 +1,4 @@
-"""Reference SQL of the queries that SQL can state, as DuckDB text.
+"""Expected SQL of the queries that SQL can state, as DuckDB text.
 
 Each ``plans/sql/<query>.sql`` file computes what the job of that name
 returns, over views named after the bronze tables. The test suite runs both
@@ -21,4 +21,4 @@ def _load() -> dict[str, str]:
     return out
 
 
-REFERENCE_SQL: dict[str, str] = _load()
+EXPECTED_SQL: dict[str, str] = _load()

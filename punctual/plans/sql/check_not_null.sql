@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) for the null counts of stop columns; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the null counts of stop columns; tables are views named after the bronze tables.
 SELECT 'stop_id' AS column_name, count(*) FILTER (WHERE stop_id IS NULL) AS null_count, count(*) FILTER (WHERE stop_id IS NULL) = 0 AS passed FROM stops
 UNION ALL
 SELECT 'stop_name' AS column_name, count(*) FILTER (WHERE stop_name IS NULL) AS null_count, count(*) FILTER (WHERE stop_name IS NULL) = 0 AS passed FROM stops

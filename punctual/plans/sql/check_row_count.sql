@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) for the bronze and cleaned stops counts; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the bronze and cleaned stops counts; tables are views named after the bronze tables.
 WITH s_kept AS (
   SELECT stop_id, stop_code, stop_name, stop_lat, stop_lon, location_type, parent_station, wheelchair_boarding, platform_code, _ingested_at, _source_file FROM (
     SELECT *, row_number() OVER (PARTITION BY stop_id ORDER BY _ingested_at DESC, _source_file DESC, stop_id DESC NULLS LAST, stop_code DESC NULLS LAST, stop_name DESC NULLS LAST, stop_lat DESC NULLS LAST, stop_lon DESC NULLS LAST, location_type DESC NULLS LAST, parent_station DESC NULLS LAST, wheelchair_boarding DESC NULLS LAST, platform_code DESC NULLS LAST) AS _rn

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) for the cleaned alerts: newest row per key passing every rule; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the cleaned alerts: newest row per key passing every rule; tables are views named after the bronze tables.
 WITH silver_kept AS (
   SELECT entity_id, cause, effect, header_text, description_text, informed_entities_json, _ingested_at, _source_file FROM (
     SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY _ingested_at DESC, _source_file DESC, entity_id DESC NULLS LAST, cause DESC NULLS LAST, effect DESC NULLS LAST, header_text DESC NULLS LAST, description_text DESC NULLS LAST, informed_entities_json DESC NULLS LAST) AS _rn

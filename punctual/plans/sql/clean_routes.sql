@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) for the cleaned routes: newest row per key passing every rule; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the cleaned routes: newest row per key passing every rule; tables are views named after the bronze tables.
 WITH silver_kept AS (
   SELECT route_id, agency_id, route_short_name, route_long_name, route_type, route_color, _ingested_at, _source_file FROM (
     SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY _ingested_at DESC, _source_file DESC, route_id DESC NULLS LAST, agency_id DESC NULLS LAST, route_short_name DESC NULLS LAST, route_long_name DESC NULLS LAST, route_type DESC NULLS LAST, route_color DESC NULLS LAST) AS _rn

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) for the cleaned trips: newest row per key passing every rule; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the cleaned trips: newest row per key passing every rule; tables are views named after the bronze tables.
 WITH silver_kept AS (
   SELECT route_id, service_id, trip_id, trip_headsign, direction_id, block_id, wheelchair_accessible, _ingested_at, _source_file FROM (
     SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY _ingested_at DESC, _source_file DESC, route_id DESC NULLS LAST, service_id DESC NULLS LAST, trip_id DESC NULLS LAST, trip_headsign DESC NULLS LAST, direction_id DESC NULLS LAST, block_id DESC NULLS LAST, wheelchair_accessible DESC NULLS LAST) AS _rn

@@ -1,4 +1,4 @@
--- Reference SQL (DuckDB) for the row counts of the bronze tables; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the row counts of the bronze tables; tables are views named after the bronze tables.
 SELECT 'stops' AS table_name, count(*) AS row_count FROM stops
 UNION ALL
 SELECT 'routes' AS table_name, count(*) AS row_count FROM routes

@@ -1,2 +1,2 @@
--- Reference SQL (DuckDB) for the bronze routes as stored; tables are views named after the bronze tables.
+-- Expected rows (DuckDB SQL) for the bronze routes as stored; tables are views named after the bronze tables.
 SELECT * FROM routes

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with expected SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from punctual.oracle import REFERENCE_SQL
+from punctual.oracle import EXPECTED_SQL
 from punctual.plans import gold, ingest, silver, storage
 from punctual.models import monitoring
 from tests.conftest import data_dir
@@ -91,15 +91,15 @@ def duck(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(REFERENCE_SQL) <= set(JOBS)
+def test_every_expected_sql_has_a_job():
+    assert set(EXPECTED_SQL) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     d = data_dir(folder)
     got = _rows(JOBS[name](spark, d).collect())
-    want = _rows(duck(d, REFERENCE_SQL[name]))
+    want = _rows(duck(d, EXPECTED_SQL[name]))
     assert len(got) == len(want)
     assert got == want
