@@ -109,8 +109,18 @@ def trailing_route_figures(
             "route_pct_on_time_recent"
         ),
     )
+    # Rows without a time get null figures without entering the join, so they
+    # cannot pile up in the one task that null keys hash to.
+    timed, untimed = df.filter(t.isNotNull()), df.filter(t.isNull())
     cond = r.eqNullSafe(figures["_route"]) & (t == figures["_t"])
-    return df.join(figures, cond, "left").drop("_route", "_t")
+    joined = timed.join(figures, cond, "left").drop("_route", "_t")
+    empty = untimed.withColumns(
+        {
+            "route_avg_delay_recent": F.lit(None).cast("double"),
+            "route_pct_on_time_recent": F.lit(None).cast("double"),
+        }
+    )
+    return joined.unionByName(empty)
 
 
 def delay_features(fact: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:

@@ -42,7 +42,7 @@ def join_schedule(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     A left join on ``trip_id`` and ``stop_id``: updates without a timetable
     row (or with a null stop) keep one row with nulls. Both sides are large,
     so this is a shuffle join on the pair of keys, which spreads even the
-    busiest route over many tasks.
+    busiest route over many tasks; rows with a null key bypass the join.
     """
     schedule = stop_times.select(
         "trip_id",
@@ -50,7 +50,18 @@ def join_schedule(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
         "stop_sequence",
         F.col("arrival_time").alias("scheduled_arrival_time"),
     )
-    return updates.join(schedule, ["trip_id", "stop_id"], "left")
+    # Updates with a null key can never match; keeping them out of the join
+    # stops them all hashing to one task (empty update lists are common).
+    keyed = F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
+    matched = updates.filter(keyed).join(schedule, ["trip_id", "stop_id"], "left")
+    unmatched = updates.filter(~keyed).select(
+        "trip_id",
+        "stop_id",
+        *[c for c in updates.columns if c not in ("trip_id", "stop_id")],
+        F.lit(None).cast("string").alias("stop_sequence"),
+        F.lit(None).cast("string").alias("scheduled_arrival_time"),
+    )
+    return matched.unionByName(unmatched)
 
 
 def join_routes(df: DataFrame, routes: DataFrame, max_routes: int = 1_000_000) -> DataFrame:
