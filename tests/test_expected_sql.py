@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from punctual.oracle import EXPECTED_SQL
-from punctual.plans import gold, ingest, silver, storage
+from punctual.plans import gold, ingest, reports, silver, storage
 from punctual.models import monitoring
 from tests.conftest import data_dir
 
@@ -59,6 +59,10 @@ JOBS = {
     "table_scan": storage.table_scan,
     "table_preview": storage.table_preview,
     "layer_row_counts": storage.layer_row_counts,
+    "route_hourly_delay_profile": reports.route_hourly_delay_profile,
+    "stop_lateness_hotspots": reports.stop_lateness_hotspots,
+    "alert_route_exposure": reports.alert_route_exposure,
+    "vehicle_position_gaps": reports.vehicle_position_gaps,
 }
 
 
