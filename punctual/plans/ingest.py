@@ -139,8 +139,9 @@ def ingest_feed_files(
             "path", "feed", "error", F.lit(ingested_at).cast("timestamp").alias(INGESTED_AT)
         )
         bad.write.mode("append").parquet(f"{dest_dir}/quarantine_files")
-        report = status.select("path", "feed", "entities", "status")
-        out = spark.createDataFrame(report.collect(), report.schema)
+        report_dir = f"{dest_dir}/_reports/{ingested_at.strftime('%Y%m%d_%H%M%S')}"
+        status.select("path", "feed", "entities", "status").write.parquet(report_dir)
+        out = spark.read.parquet(report_dir)
         status.unpersist()
     finally:
         decoded.unpersist()
@@ -158,13 +159,10 @@ def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The timetable members of every landed archive, written out as files."""
     out = scratch(spark, "archive_extract")
     rows = archives.extract_members(bronze(spark, tables_dir, "timetable_files"), out)
-    rows = rows.filter(F.col("member").isNotNull()).persist()
-    result = spark.createDataFrame(
-        rows.select("path", "member", "n_bytes", "n_lines").collect(),
-        "path string, member string, n_bytes long, n_lines long",
-    )
-    rows.unpersist()
-    return result
+    rows.filter(F.col("member").isNotNull()).select(
+        "path", "member", "n_bytes", "n_lines"
+    ).write.parquet(f"{out}/_manifest")
+    return spark.read.parquet(f"{out}/_manifest")
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
