@@ -106,7 +106,13 @@ def forest_pipeline(
     seed: int = SEED,
     max_depth: int = MAX_DEPTH,
 ) -> Pipeline:
-    """Assembler plus random forest classifier on ``features``."""
+    """Assembler plus random forest classifier on ``features``.
+
+    Node ids are cached with the training rows (checkpointed every ten
+    iterations to the shared folder), so each level's pass reads a row's
+    current node instead of walking all trees again; the fitted model is the
+    same either way.
+    """
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -116,6 +122,8 @@ def forest_pipeline(
                 numTrees=num_trees,
                 seed=seed,
                 maxDepth=max_depth,
+                cacheNodeIds=True,
+                checkpointInterval=10,
             ),
         ]
     )
@@ -128,8 +136,10 @@ def fit_forest(train: DataFrame, **kwargs) -> PipelineModel:
     loaded copy carries no training summary, which would otherwise tie the
     model to the session and can make its scoring tasks unserialisable.
     """
+    spark = train.sparkSession
+    shared_folder(spark)
     model = forest_pipeline(**kwargs).fit(train.withColumn("label", label_as_double()))
-    path = run_folder(train.sparkSession, "forest")
+    path = run_folder(spark, "forest")
     model.write().save(path)
     return PipelineModel.load(path)
 
