@@ -25,15 +25,19 @@ def start_latest_state(
     keys: list[str],
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream Parquet files of ``source_dir`` into per-key state; returns the query."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(source_dir)
-    )
+    """Stream Parquet files of ``source_dir`` into per-key state; returns the query.
+
+    ``max_files_per_trigger`` caps the files of one micro-batch (no cap by
+    default, so a start with ``available_now`` takes what has arrived in as
+    few batches as Spark plans).
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(source_dir)
     state = dedupe_latest(stream, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -170,8 +170,10 @@ def test_streamed_latest_state_equals_batch_dedupe(spark):
     stream_schema = spark.createDataFrame([], schema).schema
     for n, rows in ((1, first), (2, second)):
         spark.createDataFrame(rows, row_schema).write.parquet(f"{src}/batch={n}")
+        # The restart takes its files one per micro-batch, the first start all at once.
         latest_state.start_latest_state(
-            spark, src, stream_schema, ["entity_id"], state, ckpt
+            spark, src, stream_schema, ["entity_id"], state, ckpt,
+            max_files_per_trigger=None if n == 1 else 1,
         ).awaitTermination()
     got = latest_state.current_state(spark, state, ["entity_id"]).drop("batch")
     every = spark.read.parquet(src).drop("batch")
