@@ -109,18 +109,22 @@ def trailing_route_figures(
             "route_pct_on_time_recent"
         ),
     )
-    # Rows without a time get null figures without entering the join, so they
-    # cannot pile up in the one task that null keys hash to.
-    timed, untimed = df.filter(t.isNotNull()), df.filter(t.isNull())
-    cond = r.eqNullSafe(figures["_route"]) & (t == figures["_t"])
-    joined = timed.join(figures, cond, "left").drop("_route", "_t")
-    empty = untimed.withColumns(
-        {
-            "route_avg_delay_recent": F.lit(None).cast("double"),
-            "route_pct_on_time_recent": F.lit(None).cast("double"),
-        }
+    # A row without a time never matches: its join key is a hash of the row
+    # with a match flag of false, so such rows spread over all tasks instead
+    # of piling up in the one that null keys hash to, and ``df`` is read only
+    # by the aggregate above and this join.
+    timed = t.isNotNull()
+    salt = F.xxhash64(*[F.col(c) for c in df.columns])
+    keyed = df.withColumns(
+        {"_jt": F.when(timed, t).otherwise(salt), "_jk": timed}
+    )
+    figures = figures.withColumn("_fk", F.lit(True))
+    cond = (
+        r.eqNullSafe(F.col("_route"))
+        & (F.col("_jt") == F.col("_t"))
+        & (F.col("_jk") == F.col("_fk"))
     )
-    return joined.unionByName(empty)
+    return keyed.join(figures, cond, "left").drop("_route", "_t", "_jt", "_jk", "_fk")
 
 
 def delay_features(fact: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:

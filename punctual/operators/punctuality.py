@@ -42,26 +42,33 @@ def join_schedule(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     A left join on ``trip_id`` and ``stop_id``: updates without a timetable
     row (or with a null stop) keep one row with nulls. Both sides are large,
     so this is a shuffle join on the pair of keys, which spreads even the
-    busiest route over many tasks; rows with a null key bypass the join.
+    busiest route over many tasks. The updates are read once.
     """
-    schedule = stop_times.select(
-        "trip_id",
-        "stop_id",
+    schedule = stop_times.filter(
+        F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
+    ).select(
+        F.col("trip_id").alias("_jt"),
+        F.col("stop_id").alias("_js"),
+        F.lit(True).alias("_jk"),
         "stop_sequence",
         F.col("arrival_time").alias("scheduled_arrival_time"),
     )
-    # Updates with a null key can never match; keeping them out of the join
-    # stops them all hashing to one task (empty update lists are common).
+    # An update with a null key can never match. Its join key is a hash of
+    # the row with a match flag of false, so such rows (empty update lists
+    # are common) spread over all tasks instead of hashing to one.
     keyed = F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
-    matched = updates.filter(keyed).join(schedule, ["trip_id", "stop_id"], "left")
-    unmatched = updates.filter(~keyed).select(
-        "trip_id",
-        "stop_id",
-        *[c for c in updates.columns if c not in ("trip_id", "stop_id")],
-        F.lit(None).cast("string").alias("stop_sequence"),
-        F.lit(None).cast("string").alias("scheduled_arrival_time"),
+    salt = F.xxhash64(*[F.col(c) for c in updates.columns]).cast("string")
+    left = updates.withColumns(
+        {
+            "_jt": F.when(keyed, F.col("trip_id")).otherwise(salt),
+            "_js": F.when(keyed, F.col("stop_id")).otherwise(salt),
+            "_jk": keyed,
+        }
+    )
+    rest = [c for c in updates.columns if c not in ("trip_id", "stop_id")]
+    return left.join(schedule, ["_jt", "_js", "_jk"], "left").select(
+        "trip_id", "stop_id", *rest, "stop_sequence", "scheduled_arrival_time"
     )
-    return matched.unionByName(unmatched)
 
 
 def join_routes(df: DataFrame, routes: DataFrame, max_routes: int = 1_000_000) -> DataFrame:

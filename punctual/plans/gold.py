@@ -133,8 +133,20 @@ def day_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.select("service_date", clock.day_of_week("service_date").alias("day_of_week"))
 
 
+def stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The on-time fact written once to the shared folder and read back.
+
+    The trailing figures read their input twice (per-second sums, then the
+    join back), so the fact is built once instead of deduping and joining
+    bronze for each read.
+    """
+    out = scratch(spark, "fact")
+    fact(spark, tables_dir).write.parquet(f"{out}/fact_on_time_performance")
+    return read_path_table(spark, f"{out}/fact_on_time_performance")
+
+
 def _trailing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    timed = features.with_schedule_time(fact(spark, tables_dir))
+    timed = features.with_schedule_time(stored_fact(spark, tables_dir))
     return features.trailing_route_figures(timed, LOOKBACK_HOURS)
 
 
@@ -155,7 +167,7 @@ def trailing_on_time_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 13-column delay feature table computed from bronze."""
-    return features.delay_features(fact(spark, tables_dir), LOOKBACK_HOURS)
+    return features.delay_features(stored_fact(spark, tables_dir), LOOKBACK_HOURS)
 
 
 def delay_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,42 @@ def test_trailing_figures_match_brute_force(spark):
     assert want[:4] == [(None, None), (None, None), (15.0, 0.5), (60.0, 1.0)]
 
 
+def test_trailing_figures_null_routes_and_repeated_untimed_rows(spark):
+    span = 10800
+    rows = [(None, 100, 10, True), (None, 200, 30, False), (None, None, 5, True),
+            (None, None, 5, True), ("R", 150, 99, True), ("R", None, 1, False),
+            (None, 200, 30, False)]
+    df = spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)],
+        "i int, route_id string, event_epoch long, actual_delay_seconds int, on_time boolean",
+    )
+    out = features.trailing_route_figures(df, 3)
+    got = {r.i: (r.route_avg_delay_recent, r.route_pct_on_time_recent) for r in out.collect()}
+    assert out.count() == len(rows)
+    assert [got[i] for i in range(len(rows))] == _brute_trailing(rows, span)
+    assert got[1] == (10.0, 1.0)
+
+
+def test_schedule_join_keeps_null_key_and_repeated_updates(spark):
+    updates = spark.createDataFrame(
+        [("t1", "s1", 5), ("t1", None, 7), ("t1", None, 7), (None, "s1", 9), (None, None, None),
+         (None, None, None), ("t1", "s9", 1), ("t2", "s1", 2)],
+        "trip_id string, stop_id string, actual_delay_seconds int",
+    )
+    stop_times = spark.createDataFrame(
+        [("t1", "s1", "1", "08:00:00"), ("t2", "s1", "4", "25:10:00"), (None, "s1", "2", "x"),
+         ("t1", None, "3", "y")],
+        "trip_id string, stop_id string, stop_sequence string, arrival_time string",
+    )
+    got = sorted((tuple(r) for r in punctuality.join_schedule(updates, stop_times).collect()),
+                 key=repr)
+    want = sorted([("t1", "s1", 5, "1", "08:00:00"), ("t1", None, 7, None, None),
+                   ("t1", None, 7, None, None), (None, "s1", 9, None, None),
+                   (None, None, None, None, None), (None, None, None, None, None),
+                   ("t1", "s9", 1, None, None), ("t2", "s1", 2, "4", "25:10:00")], key=repr)
+    assert got == want
+
+
 def test_own_delay_never_changes_own_features(spark):
     base = [("R", 100, 10, True), ("R", 200, 500, False), ("R", 300, 30, True)]
     changed = [("R", 100, 10, True), ("R", 200, -5, True), ("R", 300, 30, True)]
