@@ -130,6 +130,42 @@ def batch_score(
     )
 
 
+def calibration_table(
+    scored: DataFrame,
+    buckets: int = 10,
+    label_col: str = LABEL_COLUMN,
+    prob_col: str = "probability_on_time",
+) -> DataFrame:
+    """Predicted probability of on time against the observed on-time share.
+
+    Bucket ``b`` holds probabilities in ``[b / buckets, (b + 1) / buckets)``,
+    the last bucket also holding 1.0. Per bucket: ``rows``, the mean
+    predicted probability, the observed share of on-time rows and their
+    difference (positive when the model is too optimistic). Rows without a
+    label or a probability are left out; empty buckets have no row. One
+    aggregate with a map-side partial step, at most ``buckets`` rows out.
+    """
+    if buckets < 1:
+        raise ValueError("buckets must be at least 1")
+    p = F.col(prob_col)
+    bucket = F.least(F.floor(p * buckets).cast("int"), F.lit(buckets - 1))
+    known = scored.filter(p.isNotNull() & F.col(label_col).isNotNull())
+    per_bucket = known.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(p).alias("mean_predicted"),
+        F.avg(F.col(label_col).cast("double")).alias("observed_on_time"),
+    )
+    return per_bucket.select(
+        "bucket",
+        (F.col("bucket") / buckets).alias("lower"),
+        ((F.col("bucket") + 1) / buckets).alias("upper"),
+        "rows",
+        "mean_predicted",
+        "observed_on_time",
+        (F.col("mean_predicted") - F.col("observed_on_time")).alias("gap"),
+    )
+
+
 def evaluation_rows(
     features: DataFrame, as_of: str | None = None, window_days: int = DRIFT_WINDOW_DAYS
 ) -> DataFrame:

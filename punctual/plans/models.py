@@ -40,6 +40,20 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibration of the forest on its held-out rows, in ten probability buckets.
+
+    The forest is fitted on the earlier rows of the time split and scored on
+    the latest fifth, so each bucket compares predictions with outcomes the
+    model never saw.
+    """
+    usable = training_rows(stored_features(spark, tables_dir))
+    split, _, _ = chronological_split(usable)
+    model = fit_forest(split.filter(~F.col("is_test")))
+    scored = with_predictions(model, split.filter(F.col("is_test")))
+    return monitoring.calibration_table(scored)
+
+
 def model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train once and return the runs table: one row for the recorded run."""
     registry, _ = registry_for(spark, "model_runs")

@@ -7,11 +7,17 @@ small forests, so each check states its expected outcome exactly.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from punctual.models.monitoring import accuracy_drift, champion_challenger, retrain_on_drift
+from punctual.models.monitoring import (
+    accuracy_drift,
+    calibration_table,
+    champion_challenger,
+    retrain_on_drift,
+)
 from punctual.models.registry import Champion, ModelRegistry
 from punctual.operators.dedupe import dedupe_latest
 from punctual.operators.storage import append_evolving, overwrite_snapshot, read_path_table
@@ -142,6 +148,36 @@ def test_challenger_must_be_strictly_better(spark):
     assert reg.champion().version == "1"
 
 
+def _brute_calibration(rows, buckets):
+    groups = {}
+    for p, label in rows:
+        if p is None or label is None:
+            continue
+        b = min(math.floor(p * buckets), buckets - 1)
+        groups.setdefault(b, []).append((p, 1.0 if label else 0.0))
+    out = {}
+    for b, items in groups.items():
+        mean_p = sum(p for p, _ in items) / len(items)
+        share = sum(y for _, y in items) / len(items)
+        out[b] = (b / buckets, (b + 1) / buckets, len(items), mean_p, share, mean_p - share)
+    return out
+
+
+def test_calibration_matches_brute_force(spark):
+    rows = [(0.0, False), (0.05, True), (0.3, True), (0.3, False), (0.29999, True), (0.7, True),
+            (0.95, True), (1.0, False), (1.0, True), (None, True), (0.5, None), (0.5, False)]
+    df = spark.createDataFrame(rows, "probability_on_time double, on_time boolean")
+    for buckets in (10, 3, 1):
+        got = {r.bucket: (r.lower, r.upper, r.rows, r.mean_predicted, r.observed_on_time, r.gap)
+               for r in calibration_table(df, buckets).collect()}
+        want = _brute_calibration(rows, buckets)
+        assert got.keys() == want.keys()
+        for b, w in want.items():
+            assert got[b][2] == w[2]
+            assert all(abs(g - x) < 1e-12 for g, x in zip(got[b], w))
+    assert calibration_table(df.limit(0)).count() == 0
+
+
 def test_append_evolving_and_overwrite_snapshot(spark):
     path = f"{run_folder(spark, 'tables')}/t"
     append_evolving(spark.createDataFrame([("1", "a")], "id string, v string"), path)
