@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from punctual.functions.clock import service_date as service_date_of
 from punctual.functions.updates import explode_stop_updates
-from punctual.session import bounded_broadcast
 from punctual.settings import INGESTED_AT, ON_TIME_THRESHOLD_SECONDS
 
 FACT_COLUMNS = (
@@ -71,14 +70,13 @@ def join_schedule(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
-def join_routes(df: DataFrame, routes: DataFrame, max_routes: int = 1_000_000) -> DataFrame:
+def join_routes(df: DataFrame, routes: DataFrame) -> DataFrame:
     """Attach ``route_short_name`` by ``route_id``, keeping unknown routes.
 
-    The routes dimension is broadcast when it has at most ``max_routes`` rows
-    (checked with a bounded count); a larger one is shuffle-joined.
+    The join strategy is left to Spark, which broadcasts the routes when their
+    size in bytes allows it.
     """
-    names = routes.select("route_id", "route_short_name")
-    return df.join(bounded_broadcast(names, max_routes), "route_id", "left")
+    return df.join(routes.select("route_id", "route_short_name"), "route_id", "left")
 
 
 def on_time_fact(

@@ -1,13 +1,13 @@
-"""Session helpers: shared scratch folders, bounded broadcasts, table loading."""
+"""Session helpers: shared scratch folders, table loading, shipping the package."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+    # One spelling for local folders: Spark, pyarrow and Python all take a plain path.
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
     return folder.rstrip("/")
 
 
@@ -49,44 +52,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The count reads the side once; a dimension above the bound is returned
-    unchanged so the join shuffles both sides instead of shipping an
-    unbounded table to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session.
 
-    The package is zipped once per application into the shared folder and
-    added with ``addPyFile``, the usual way to ship code to executors.
-    Workers that can already import it (an installed package) are unaffected.
+    The package is zipped once per application on the machine that holds the
+    session and handed to ``addPyFile``; Spark serves it to the executors from
+    there, whatever file system the shared folder is on.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
-    import punctual
-
-    root = os.path.dirname(os.path.abspath(punctual.__file__))
-    target = f"{shared_folder(spark)}/punctual-code/{app}/punctual.zip"
-    if "://" not in target:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for folder, _, files in os.walk(root):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-        sc.addPyFile(target)
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="punctual-code-"), "punctual.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
     _SHIPPED.add(app)
