@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.chunks import chunked
-from punctual.llm.words import mix, slices, text_bytes, word_hashes, word_starts
+from punctual.llm.words import mix, slices, text_bytes, word_bounds, word_hashes
 from punctual.session import read_table, run_folder, ship_package
 
 #: Bytes of a word that the lattice holds at once; a longer one is read in such parts.
@@ -66,12 +66,13 @@ class PieceLattice:
         order = np.argsort(keys)
         self.keys, self.index, self.stop = keys[order], order, stop
         self.weights = weights[order]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self._slot(self.keys)] = True
+        # Most pieces are found by their slot; a few share one and are searched for.
+        self.slots = np.full(1 << 20, -1, np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(self.keys))
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
-        return (mix(keys) >> np.uint64(42)).astype(np.int64)
+        return (mix(keys) >> np.uint64(44)).astype(np.int64)
 
     def _arcs(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Start, end, words and pieces of all arcs, by start. Words are rows of ``letters``."""
@@ -86,10 +87,12 @@ class PieceLattice:
                 if not len(rows):
                     break
                 key = key * _STEP + letters[rows, end - 1] + np.uint64(1)
-                hit = np.flatnonzero(self.maybe[self._slot(key)])
-                at = np.searchsorted(self.keys, key[hit])
-                at[at == len(self.keys)] = 0
-                true = self.keys[at] == key[hit]
+                at = self.slots[self._slot(key)]
+                hit = np.flatnonzero(at >= 0)
+                at, wanted = at[hit], key[hit]
+                other = np.flatnonzero(self.keys[at] != wanted)
+                at[other] = np.minimum(np.searchsorted(self.keys, wanted[other]), len(self.keys) - 1)
+                true = self.keys[at] == wanted
                 if true.any():
                     yield start, end, rows[hit[true]], at[true]
 
@@ -107,20 +110,21 @@ class PieceLattice:
             low = width
             for some in np.array_split(own, max(1, len(own) * width // 1_000_000)):
                 if len(some):
-                    at = (starts[word[some]] + offset[some])[:, None] + np.arange(width)
+                    at = (starts[word[some]] + offset[some])[:, None] + np.arange(size[some].max())
                     yield word[some], data[np.minimum(at, len(data) - 1)].astype(np.uint64), size[some]
 
     def log_probability(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability by language, all its segmentations together."""
         total = np.tile(self.stop, (len(starts), 1))
         for word, letters, size in self._blocks(data, starts, lengths):
-            np.add.at(total, word, self._forward(letters, size)[np.arange(len(size)), size])
+            arcs = self._arcs(letters, size)
+            np.add.at(total, word, self._forward(arcs, size)[np.arange(len(size)), size])
         return total
 
-    def _forward(self, letters: np.ndarray, size: np.ndarray) -> np.ndarray:
-        reached = np.full((len(size), letters.shape[1] + 1, len(self.stop)), -np.inf)
+    def _forward(self, arcs: Iterable[tuple], size: np.ndarray) -> np.ndarray:
+        reached = np.full((len(size), size.max() + 1, len(self.stop)), -np.inf)
         reached[:, 0] = 0
-        for start, end, rows, at in self._arcs(letters, size):
+        for start, end, rows, at in arcs:
             reached[rows, end] = np.logaddexp(reached[rows, end], reached[rows, start] + self.weights[at])
         return reached
 
@@ -133,12 +137,13 @@ class PieceLattice:
         """
         counts = np.zeros((len(self.keys), present.shape[1]))
         for word, letters, size in self._blocks(data, starts, lengths):
-            ahead = self._forward(letters, size)[:, :, 0]
+            arcs = list(self._arcs(letters, size))
+            ahead = self._forward(arcs, size)[:, :, 0]
             rows = np.arange(len(size))
             whole = ahead[rows, size]
             behind = np.full_like(ahead, -np.inf)
             behind[rows, size] = 0
-            for start, end, own, at in reversed(list(self._arcs(letters, size))):
+            for start, end, own, at in reversed(arcs):
                 through = self.weights[at, 0] + behind[own, end]
                 behind[own, start] = np.logaddexp(behind[own, start], through)
                 used = np.exp(ahead[own, start] + through - whole[own])
@@ -183,26 +188,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bounds = word_hashes(part.column("text"), lower=True)
         language = np.repeat(part.column("language").to_numpy(), np.diff(bounds))
         data, at = text_bytes(part.column("text"))
-        starts, lengths = _bounds(data, at)
+        starts, ends = word_bounds(data, at)
         for k in np.unique(language):
             own = np.flatnonzero(language == k)
             found, first, n = np.unique(hashes[own], return_index=True, return_counts=True)
             first = own[first]
-            words = _words_at(data, starts[first], lengths[first])
+            words = _words_at(data, starts[first], (ends - starts)[first])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), words, pa.array(np.full(len(n), k, np.int32)), pa.array(n)],
                 ["hash", "word", "language", "n"],
             )
 
 
-def _bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of all words."""
-    starts = word_starts(data, at)
-    space = np.isin(data, np.array([0x20, *range(0x09, 0x0E)], np.uint8))
-    breaks = np.unique(np.concatenate([np.flatnonzero(space), at[1:]]))
-    return starts, breaks[np.searchsorted(breaks, starts, side="right")] - starts
-
-
 def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
@@ -336,8 +333,8 @@ def _scores(model: TextModel):
             known = hashes[found] == distinct
             n, by_language = np.where(known, counts[found], 0), weights[found].astype(np.float64)
             data, bounds = text_bytes(part.column("text"))
-            starts, lengths = (x[first[~known]] for x in _bounds(data, bounds))
-            spelled = model.lattice.log_probability(_lower(data), starts, lengths)
+            starts, ends = (x[first[~known]] for x in word_bounds(data, bounds))
+            spelled = model.lattice.log_probability(_lower(data), starts, ends - starts)
             by_language[~known] = model.weigh(np.zeros((len(starts), len(n_texts))), spelled)
             size = np.diff(at)
             owner = np.repeat(np.arange(len(size)), size)

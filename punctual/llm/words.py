@@ -80,20 +80,25 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
                 yield batch.slice(a, b - a)
 
 
-def word_starts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Where words start in the joined bytes of texts; no word spans two texts."""
+def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in the joined bytes of texts; no word spans two texts."""
     inside = _IS_WORD[data]
-    start = inside.copy()
-    start[1:] &= ~inside[:-1]
-    firsts = at[:-1][at[:-1] < len(data)]
-    start[firsts] = inside[firsts]
-    return np.flatnonzero(start)
+    # A bound lies before byte i if the bytes around it differ, or if a text starts there.
+    start, end = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    start[:-1], end[1:] = inside, inside
+    changed = start != end
+    start &= changed
+    end &= changed
+    cut = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]
+    cut = cut[inside[cut] & inside[cut - 1]]
+    start[cut] = end[cut] = True
+    return np.flatnonzero(start), np.flatnonzero(end)
 
 
 def word_hashes(texts, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index of each text's first word."""
     data, at = text_bytes(texts)
-    starts = word_starts(data, at)
+    starts, _ = word_bounds(data, at)
     hashes = np.zeros(len(starts), np.uint64)
     values = _VALUES[lower]
     done = 0
