@@ -216,6 +216,18 @@ def mix_sources(
     )
 
 
+def draw_mixture(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """The mixture itself: the columns of ``docs``, a row for each copy taken.
+
+    The copies of an output shard lie together, in random order. Takes the options
+    of ``mix_sources``.
+    """
+    mixed = mix_sources(docs, seed=seed, **options)
+    copies = mixed.select(*(mixed[c] for c in docs.columns if c in mixed.columns), F.explode("shards").alias("_shard"))
+    place = F.xxhash64(F.lit(seed), "_shard", "doc_id", "text")
+    return copies.repartition("_shard").sortWithinPartitions("_shard", place).drop("_shard")
+
+
 def mixed_documents(spark, tables_dir: str) -> DataFrame:
     """How many words of each document a 5:2:1 mixture of the sources takes."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"))
