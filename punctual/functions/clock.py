@@ -29,10 +29,13 @@ def service_time_seconds(clock: Column | str) -> Column:
     The first three ``:``-separated parts are read as integers (surrounding
     white space ignored); fewer parts or a non-integer part give null, later
     parts are ignored and no range is checked: ``25:10:00`` is 90600,
-    ``8:05:00`` is 29100 and ``08:05`` is null.
+    ``8:05:00`` is 29100 and ``08:05`` is null. A total too large for an int is null.
     """
     parts = F.split(_col(clock), ":")
-    total = _int_part(parts, 0) * 3600 + _int_part(parts, 1) * 60 + _int_part(parts, 2)
+    hours, minutes, seconds = (_int_part(parts, i) for i in range(3))
+    total = F.try_add(
+        F.try_add(F.try_multiply(hours, F.lit(3600)), F.try_multiply(minutes, F.lit(60))), seconds
+    )
     return total.try_cast("int")
 
 

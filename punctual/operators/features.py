@@ -19,6 +19,8 @@ keep the means exact.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,9 +166,9 @@ def completed_days(
     window_days: int = 2,
     date_col: str = "service_date",
 ) -> DataFrame:
-    """Rows with ``as_of - window_days <= date < as_of``; ``as_of`` defaults to today."""
+    """Rows with ``as_of - window_days <= date < as_of``; ``as_of`` defaults to today in UTC."""
     if as_of is None:
-        day = F.current_date()
+        day = F.to_date(F.lit(dt.datetime.now(dt.timezone.utc).date().isoformat()))
     elif isinstance(as_of, str):
         day = F.to_date(F.lit(as_of))
     else:

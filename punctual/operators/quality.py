@@ -15,6 +15,8 @@ is scanned once however many rules it has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -204,12 +206,14 @@ class QualityReportError(RuntimeError):
 
 def quality_report(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    tables: dict[str, DataFrame | Callable[[], DataFrame]],
     rules: dict[str, TableRules],
     raise_on_error: bool = True,
 ) -> DataFrame:
     """Run every configured check of every table; one row per table and check.
 
+    A table may be given as a function that opens it, so that a missing one
+    counts as a table whose checks cannot run.
     Each table is checked in one pass. A table whose checks cannot run does
     not stop the others; once all were tried, :class:`QualityReportError`
     is raised (carrying the report of the tables that worked) unless
@@ -220,7 +224,8 @@ def quality_report(
     failures: dict[str, str] = {}
     for name, df in tables.items():
         try:
-            rows.extend(table_checks(df, name, rules[name]).collect())
+            opened = df() if callable(df) else df
+            rows.extend(table_checks(opened, name, rules[name]).collect())
         except Exception as exc:
             failures[name] = f"{type(exc).__name__}: {exc}"
     report = spark.createDataFrame(rows, REPORT_SCHEMA)

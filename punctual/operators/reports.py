@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.clock import hour_of_day, service_date, service_time_seconds
+from punctual.functions.paths import landing_stamp
 from punctual.operators.punctuality import join_routes
 from punctual.operators.quality import VALID, label_rows
-from punctual.settings import INGESTED_AT, ON_TIME_THRESHOLD_SECONDS, SOURCE_FILE, TableRules
+from punctual.settings import ON_TIME_THRESHOLD_SECONDS, SOURCE_FILE, TableRules
 
 DELAY = "actual_delay_seconds"
 
@@ -114,8 +115,8 @@ def alert_route_exposure(alerts: DataFrame, routes: DataFrame, rules: TableRules
     so an alert seen on three days counts on each of them (the cleaned table
     keeps only its newest version). ``alerts`` is the number of distinct
     alerts naming the route that day, ``snapshots`` the number of snapshot
-    files they were seen in, and ``first_seen`` / ``last_seen`` bound the
-    ingestion times. Informed entities without a route, and malformed entity
+    files they were seen in, and ``first_seen`` / ``last_seen`` bound the times
+    at which they were fetched, which the snapshots' paths tell. Informed entities without a route, and malformed entity
     lists, name no route. Routes unknown to the timetable keep a null name.
     """
     status = "_status"
@@ -123,16 +124,16 @@ def alert_route_exposure(alerts: DataFrame, routes: DataFrame, rules: TableRules
     named = valid.select(
         "entity_id",
         SOURCE_FILE,
-        INGESTED_AT,
+        landing_stamp(SOURCE_FILE, "fetched_at").alias("_fetched"),
         F.explode(F.from_json("informed_entities_json", INFORMED_ROUTES)).alias("_e"),
     ).select(
-        "entity_id", SOURCE_FILE, INGESTED_AT, F.col("_e.routeId").alias("route_id")
+        "entity_id", SOURCE_FILE, "_fetched", F.col("_e.routeId").alias("route_id")
     ).filter(F.col("route_id").isNotNull())
-    per_day = named.groupBy(service_date(INGESTED_AT).alias("service_date"), "route_id").agg(
+    per_day = named.groupBy(service_date("_fetched").alias("service_date"), "route_id").agg(
         F.count_distinct("entity_id").alias("alerts"),
         F.count_distinct(SOURCE_FILE).alias("snapshots"),
-        F.min(INGESTED_AT).alias("first_seen"),
-        F.max(INGESTED_AT).alias("last_seen"),
+        F.min("_fetched").alias("first_seen"),
+        F.max("_fetched").alias("last_seen"),
     )
     return join_routes(per_day, routes).select(
         "service_date",
@@ -149,11 +150,11 @@ def vehicle_position_gaps(vehiclepos: DataFrame) -> DataFrame:
     """Snapshots where a vehicle's position timestamp did not advance.
 
     A snapshot is one source file. Per vehicle and snapshot the newest
-    position timestamp counts, and snapshots of a vehicle are ordered by their
-    first ingestion time, then by file. A row is reported when its timestamp
+    position timestamp counts, and snapshots of a vehicle are ordered by the
+    fetch time in their path, then by file, however late they were ingested. A row is reported when its timestamp
     is not greater than that of the vehicle's previous snapshot; the first
     snapshot of a vehicle has no predecessor and is never reported.
-    ``position_age_sec`` is how old the position was when it was ingested.
+    ``position_age_sec`` is how old the position was when it was fetched.
 
     The predecessor is found in two bounded steps instead of one window over
     a vehicle's whole history: a window per (vehicle, UTC day) covers all but
@@ -166,9 +167,9 @@ def vehicle_position_gaps(vehiclepos: DataFrame) -> DataFrame:
         vehiclepos.filter(F.col("vehicle_id").isNotNull() & F.col("vehicle_timestamp").isNotNull())
         .groupBy("vehicle_id", SOURCE_FILE)
         .agg(
-            F.min(INGESTED_AT).alias("snapshot_at"),
             F.max("vehicle_timestamp").alias("vehicle_timestamp"),
         )
+        .withColumn("snapshot_at", landing_stamp(SOURCE_FILE, "fetched_at"))
         .withColumn("_day", service_date("snapshot_at"))
     )
     in_day = Window.partitionBy("vehicle_id", "_day").orderBy("snapshot_at", SOURCE_FILE)

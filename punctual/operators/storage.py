@@ -98,8 +98,12 @@ def quarantine_append(spark: SparkSession, rejected: DataFrame, path: str) -> in
     existing = read_optional(spark, path)
     fresh = rejected
     if existing is not None:
-        cols = rejected.columns
-        present = existing.select(*cols)
+        # A column that only one side has is null on the other.
+        cols = list(dict.fromkeys([*rejected.columns, *existing.columns]))
+        rejected, present = (
+            t.unionByName(o.limit(0), allowMissingColumns=True).select(*cols)
+            for t, o in ((rejected, existing), (existing, rejected))
+        )
         fresh = rejected.join(present, _null_safe_all(rejected, present, cols), "left_anti")
     fresh = fresh.dropDuplicates().checkpoint()
     n = fresh.count()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.paths import path_key
-from punctual.operators.storage import append_evolving, read_optional
+from punctual.operators.storage import append_evolving, quarantine_append, read_optional
 from punctual.plans.common import bronze, scratch
 from punctual.session import table_path
 from punctual.settings import INGESTED_AT, SOURCE_FILE, TIMETABLE_TABLES
@@ -48,7 +48,8 @@ def ingest_timetables(
 
     ``seen_dirs`` are folders of bronze tables whose source files mark
     archives as ingested; ``dest_dir`` receives the appends (one Parquet
-    table per member, new columns accepted). Returns path, member,
+    table per member, new columns accepted). Archives and members that cannot be
+    read go to ``<dest_dir>/quarantine_archives``, each once. Returns path, member,
     table_name and rows_appended.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
@@ -64,10 +65,15 @@ def ingest_timetables(
             seen = seen.unionByName(p)
         candidates = candidates.join(seen.distinct(), "_key", "left_anti")
     run = f"{dest_dir}/_members/{ingested_at.strftime('%Y%m%d_%H%M%S')}"
-    members = [
-        r for r in archives.extract_members(candidates.drop("_key"), run).collect()
-        if r["member"] is not None
-    ]
+    extracted = archives.extract_members(candidates.drop("_key"), run).collect()
+    members = [r for r in extracted if r["error"] is None]
+    damaged = [(r["path"], r["member"], r["error"]) for r in extracted if r["error"] is not None]
+    if damaged:
+        quarantine_append(
+            spark,
+            spark.createDataFrame(damaged, "path string, member string, error string"),
+            f"{dest_dir}/quarantine_archives",
+        )
     report = []
     for table in TIMETABLE_TABLES:
         mine = [r for r in members if r["member"] == f"{table}.txt"]
@@ -112,7 +118,8 @@ def ingest_feed_files(
     A file is new when its path key is not among the source files of its
     feed's bronze tables in ``seen_dirs``. The decoded rows are persisted
     once and appended to ``<dest_dir>/<feed>.parquet`` with lineage; corrupt
-    files go to ``<dest_dir>/quarantine_files`` with their error.
+    files go to ``<dest_dir>/quarantine_files`` with their error, one row per path
+    across runs.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     tables = _tables(spark, seen_dirs, feeds.FEEDS)
@@ -138,6 +145,9 @@ def ingest_feed_files(
         bad = status.filter(F.col("status") == "corrupt").select(
             "path", "feed", "error", F.lit(ingested_at).cast("timestamp").alias(INGESTED_AT)
         )
+        known = read_optional(spark, f"{dest_dir}/quarantine_files")
+        if known is not None:
+            bad = bad.join(known.select("path").distinct(), "path", "left_anti").checkpoint()
         bad.write.mode("append").parquet(f"{dest_dir}/quarantine_files")
         report_dir = f"{dest_dir}/_reports/{ingested_at.strftime('%Y%m%d_%H%M%S')}"
         status.select("path", "feed", "entities", "status").write.parquet(report_dir)
@@ -159,7 +169,7 @@ def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The timetable members of every landed archive, written out as files."""
     out = scratch(spark, "archive_extract")
     rows = archives.extract_members(bronze(spark, tables_dir, "timetable_files"), out)
-    rows.filter(F.col("member").isNotNull()).select(
+    rows.filter(F.col("error").isNull()).select(
         "path", "member", "n_bytes", "n_lines"
     ).write.parquet(f"{out}/_manifest")
     return spark.read.parquet(f"{out}/_manifest")
@@ -180,7 +190,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         r for r in archives.extract_members(
             bronze(spark, tables_dir, "timetable_files"), out, ("stops.txt",)
         ).collect()
-        if r["member"] is not None
+        if r["error"] is None
     ]
     sources = {r["file"]: r["path"] for r in members}
     rows = archives.read_csv_files(
@@ -188,6 +198,8 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     cols = ["stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station",
             "wheelchair_boarding", "platform_code"]
+    if rows is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*cols, "source_path"]))
     return rows.select(
         *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in cols],
         "source_path",
@@ -234,7 +246,7 @@ def first_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed feed snapshots not yet present in their bronze table."""
     listing = bronze(spark, tables_dir, "feed_files").select("path")
-    by_feed = {feed: bronze(spark, tables_dir, feed) for feed in feeds.FEEDS}
+    by_feed = {feed: read_optional(spark, table_path(tables_dir, feed)) for feed in feeds.FEEDS}
     return landing.new_files(listing, by_feed)
 
 

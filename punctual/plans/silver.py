@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,25 +78,31 @@ class CleaningFailed(RuntimeError):
 
 def clean_all(
     spark: SparkSession,
-    tables: dict[str, DataFrame],
+    tables: dict[str, DataFrame | Callable[[], DataFrame]],
     out_dir: str,
     raise_on_error: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Clean every table; returns (per-table counts, quality report).
 
-    A table that fails does not stop the others; the error is raised at the
-    end unless ``raise_on_error`` is false.
+    A table may be given as a function that opens it. One that is missing or
+    fails does not stop the others: the report of those that worked is appended
+    to ``<out_dir>/quality_report``, and the error is raised at the end unless
+    ``raise_on_error`` is false.
     """
     rows, errors = [], {}
     for name, df in tables.items():
         try:
-            _, counts = clean_and_store(spark, df, name, out_dir)
+            opened = df() if callable(df) else df
+            _, counts = clean_and_store(spark, opened, name, out_dir)
             rows.append((name, *[counts[f.name] for f in CLEAN_REPORT_SCHEMA.fields[1:]]))
         except Exception as exc:
             errors[name] = f"{type(exc).__name__}: {exc}"
-    report = quality.quality_report(
-        spark, tables, {n: RULES[n] for n in tables}, raise_on_error=False
-    )
+    try:
+        report = quality.quality_report(spark, tables, {n: RULES[n] for n in tables})
+    except quality.QualityReportError as exc:
+        report = exc.report
+        errors = exc.failures | errors
+    report.write.mode("append").parquet(f"{out_dir}/quality_report")
     summary = spark.createDataFrame(rows, CLEAN_REPORT_SCHEMA)
     if errors and raise_on_error:
         raise CleaningFailed("cleaning failed for: " + ", ".join(sorted(errors)))
@@ -103,12 +112,15 @@ def clean_all(
 def clean_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean all seven bronze tables and report their row counts."""
     out = scratch(spark, "clean_silver")
-    tables = {name: bronze(spark, tables_dir, name) for name in BRONZE_TABLES}
-    summary, report = clean_all(spark, tables, out)
-    report.write.mode("append").parquet(f"{out}/quality_report")
+    summary, _ = clean_all(spark, _openers(spark, tables_dir), out)
     return summary
 
 
+def _openers(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each bronze table that opens it."""
+    return {name: partial(bronze, spark, tables_dir, name) for name in BRONZE_TABLES}
+
+
 def rule_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The not-null rule of the required stop columns on every bronze stops row."""
     stops = bronze(spark, tables_dir, "stops")
@@ -183,8 +195,7 @@ def check_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every configured check of every bronze table, one row per check."""
-    tables = {name: bronze(spark, tables_dir, name) for name in BRONZE_TABLES}
-    return quality.quality_report(spark, tables, RULES)
+    return quality.quality_report(spark, _openers(spark, tables_dir), RULES)
 
 
 def quarantine_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,14 +20,14 @@ valid AS (
     AND CAST(effect AS DOUBLE) IN (1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0, 11.0)
 ),
 named AS (
-  SELECT entity_id, _source_file, _ingested_at, e.routeId AS route_id FROM (
+  SELECT entity_id, _source_file, timezone('UTC', strptime(regexp_extract(_source_file, '/fetched_at=([0-9]{8}_[0-9]{6})/', 1), '%Y%m%d_%H%M%S')) AS fetched_at, e.routeId AS route_id FROM (
     SELECT *, unnest(try(json_transform(informed_entities_json, '[{"routeId":"VARCHAR"}]'))) AS e FROM valid
   )
 ),
 per_day AS (
-  SELECT CAST(timezone('UTC', _ingested_at) AS DATE) AS service_date, route_id,
+  SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS service_date, route_id,
     count(DISTINCT entity_id) AS alerts, count(DISTINCT _source_file) AS snapshots,
-    min(_ingested_at) AS first_seen, max(_ingested_at) AS last_seen
+    min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
   FROM named WHERE route_id IS NOT NULL
   GROUP BY 1, 2
 )

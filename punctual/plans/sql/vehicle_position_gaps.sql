@@ -1,6 +1,6 @@
 -- Expected rows (DuckDB SQL) for the vehicle snapshots whose position timestamp did not advance; tables are views named after the bronze tables.
 WITH snaps AS (
-  SELECT vehicle_id, _source_file, min(_ingested_at) AS snapshot_at, max(vehicle_timestamp) AS vehicle_timestamp
+  SELECT vehicle_id, _source_file, timezone('UTC', strptime(regexp_extract(_source_file, '/fetched_at=([0-9]{8}_[0-9]{6})/', 1), '%Y%m%d_%H%M%S')) AS snapshot_at, max(vehicle_timestamp) AS vehicle_timestamp
   FROM vehiclepos WHERE vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL
   GROUP BY 1, 2
 ),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,31 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.paths import path_key
-from punctual.session import ship_package
+from punctual.session import file_system, ship_package
 
 TIMETABLE_MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "stop_times.txt")
 
+#: Bytes of a member copied at a time.
+COPY_BYTES = 1 << 20
+
 EXTRACT_SCHEMA = (
     "path string, member string, n_bytes long, n_lines long, header string, file string, "
     "error string"
 )
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root
-
-
 def _join(*parts: str) -> str:
     return "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))
 
 
 def _extract_batches(out_dir: str, members: tuple[str, ...]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(out_dir)
+        filesystem, base = file_system(out_dir)
         for batch in batches:
             rows = []
             for path, key, content in zip(batch["path"], batch["key"], batch["content"]):
@@ -61,17 +57,30 @@ def _extract_batches(out_dir: str, members: tuple[str, ...]):
                 for member in members:
                     if member not in names:
                         continue
-                    data = archive.read(member)
                     target = _join(folder, member)
-                    with filesystem.open_output_stream(target) as out:
-                        out.write(data)
-                    first = data.split(b"\n", 1)[0].rstrip(b"\r")
+                    try:
+                        with (
+                            archive.open(member) as source,
+                            filesystem.open_output_stream(target) as out,
+                        ):
+                            first = source.readline()
+                            out.write(first)
+                            n_bytes, n_lines = len(first), first.count(b"\n")
+                            while part := source.read(COPY_BYTES):
+                                out.write(part)
+                                n_bytes += len(part)
+                                n_lines += part.count(b"\n")
+                    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError) as exc:
+                        rows.append({"path": path, "member": member, "n_bytes": None,
+                                     "n_lines": None, "header": None, "file": None,
+                                     "error": f"{type(exc).__name__}: {exc}"})
+                        continue
                     rows.append({
                         "path": path,
                         "member": member,
-                        "n_bytes": len(data),
-                        "n_lines": data.count(b"\n"),
-                        "header": first.decode("utf-8-sig", errors="replace"),
+                        "n_bytes": n_bytes,
+                        "n_lines": n_lines,
+                        "header": first.rstrip(b"\r\n").decode("utf-8-sig", errors="replace"),
                         "file": target if "://" not in out_dir else _join(out_dir, key, member),
                         "error": None,
                     })
@@ -92,7 +101,8 @@ def extract_members(
     Rows: archive ``path``, ``member``, ``n_bytes`` (uncompressed length),
     ``n_lines`` (line terminators, header included), ``header`` (first
     line), ``file`` (where it was written) and ``error`` (an archive that
-    cannot be opened gives one row with the error and no member). Absent
+    cannot be opened gives one row with the error and no member, a damaged
+    member one with its name, and all others are written). Absent
     members give no row; other members are ignored. The folder of an archive
     is its landing path from ``gtfs/`` on, so the layout mirrors landing.
     """
