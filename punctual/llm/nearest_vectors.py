@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from punctual.session import read_table, run_folder, ship_package
 
-PAGE, FANOUT = 128, 16
+PAGE, FANOUT = 1024, 16
 #: Vectors in a tree, and queries that search it in one task.
 TREE_VECTORS, QUERY_BLOCK = 8192, 4096
 
@@ -33,6 +33,7 @@ class MetricTree:
         self.norms = (self.vectors**2).sum(axis=1)
         self.pages: list[tuple] = []
         self.root = self._page(np.arange(len(ids)), None)
+        del self.ids, self.vectors, self.norms  # the leaves have them
 
     def _page(self, rows: np.ndarray, above: np.ndarray | None) -> int:
         """Add the page of these rows and those below it; returns its number."""
@@ -49,7 +50,9 @@ class MetricTree:
             below = np.array([self._page(part, pivot) for part in parts])
         # The figures of a page's children lie together, so that one step bounds them all.
         children = None if below is None else np.array([self.pages[i][1:4] for i in below])
-        self.pages.append((pivot, away.max(), self.norms[rows].max(), to_above, rows, away, below, children))
+        # A leaf holds its vectors side by side, which spares gathering them for each query.
+        held = (self.ids[rows], self.vectors[rows], self.norms[rows]) if below is None else None
+        self.pages.append((pivot, away.max(), self.norms[rows].max(), to_above, held, away, below, children))
         return len(self.pages) - 1
 
     def search(self, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
@@ -75,12 +78,22 @@ class MetricTree:
                 break
             _, _, _, _, rows, distances, below, children = self.pages[number]
             if below is None:
-                # Distances to the pivot rule vectors out before any product is taken.
-                near = bound(np.abs(away - distances), self.norms[rows])
-                rows = rows[near >= best[0][0]] if len(best) == k else rows
-                for score, i in zip(self.vectors[rows] @ query, self.ids[rows]):
-                    entry = (int(score), -int(i))
-                    if i != own and (len(best) < k or entry > best[0]):
+                ids, vectors, norms = rows
+                if len(best) == k:
+                    # Distances to the pivot rule vectors out before any product is taken.
+                    near = bound(np.abs(away - distances), norms) >= best[0][0]
+                    if 4 * np.count_nonzero(near) < len(near):
+                        ids, vectors = ids[near], vectors[near]
+                scores = vectors @ query
+                scores[ids == own] = -np.inf
+                if len(ids) > k:
+                    some = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+                    scores, ids = scores[some], ids[some]
+                for at in np.lexsort((ids, -scores))[:k]:
+                    if ids[at] == own:
+                        continue
+                    entry = (int(scores[at]), -int(ids[at]))
+                    if len(best) < k or entry > best[0]:
                         (heapq.heappush if len(best) < k else heapq.heapreplace)(best, entry)
                 continue
             radius, norm, to_above = children.T
