@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from punctual.models.registry import Champion, ModelRegistry
 from punctual.models.training import accuracy, chronological_split, fit_forest, with_predictions
 from punctual.operators.features import complete_cases, completed_days, latest_day, training_rows
+from punctual.session import shared_folder
 from punctual.settings import (
     CHAMPION_ALIAS,
     DRIFT_THRESHOLD,
@@ -174,6 +175,102 @@ def evaluation_rows(
     return complete_cases(recent, FEATURE_COLUMNS + (LABEL_COLUMN,))
 
 
+def _feature_values(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per row and feature: ``feature`` and its ``value`` as a double."""
+    pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns]
+    return rows.select(F.inline(F.array(*pairs)))
+
+
+def _quantile_bounds(counts: DataFrame, parts: int) -> dict[str, list[float]]:
+    """Distinct inner quantiles per feature, exact, from rows of feature, value and count.
+
+    The values are range-partitioned and summed within each partition; the totals
+    of the partitions before it complete the running count. So no task holds all
+    values of a feature, and the driver gets at most ``parts - 1`` values of each.
+    """
+    shared_folder(counts.sparkSession)
+    order = ["feature", "value"]
+    ranged = counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("feature", "_part").agg(F.sum("rows").alias("_rows"))
+    earlier = Window.partitionBy("feature").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "feature",
+        "_part",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy("feature")).alias("_all"),
+    )
+    running = F.sum("rows").over(
+        Window.partitionBy("_part", "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    upto = ranged.withColumn("_running", running).join(totals, ["feature", "_part"])
+    upto = upto.withColumn("_upto", F.col("_before") + F.col("_running"))
+    below = F.col("_upto") - F.col("rows")
+    # How many of the inner quantiles lie at or below a count of rows.
+    through, before = (
+        F.least(F.floor(n * parts / F.col("_all")), F.lit(parts - 1)) for n in (F.col("_upto"), below)
+    )
+    bounds = upto.filter(through > before)
+    out: dict[str, list[float]] = {}
+    for r in bounds.select(*order).orderBy(*order).collect():
+        out.setdefault(r["feature"], []).append(r["value"])
+    return out
+
+
+def feature_drift(
+    training: DataFrame,
+    recent: DataFrame,
+    columns: tuple[str, ...] = FEATURE_COLUMNS,
+    parts: int = 10,
+) -> DataFrame:
+    """How recent rows spread over the quantile bins of the training rows, per feature.
+
+    Bounds are the distinct inner quantiles of the training values. A bin excludes
+    its lower bound and includes its upper one; the outer bins are open. One row
+    per feature and bin, empty bins too, with the count and share of both sets of
+    rows (null shares where a set is empty). Without training rows each feature
+    has one open bin.
+    """
+    spark = training.sparkSession
+    sets = [
+        _feature_values(df, columns).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("rows"))
+        for df in (training, recent)
+    ]
+    bounds = _quantile_bounds(sets[0], parts)
+    edges = []
+    for c in columns:
+        cuts = [None, *bounds.get(c, []), None]
+        edges += [(c, i + 1, low, high) for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]
+    bins = spark.createDataFrame(
+        edges, "feature string, bin int, lower_bound double, upper_bound double"
+    )
+    value = F.col("value")
+    inside = (F.col("lower_bound").isNull() | (value > F.col("lower_bound"))) & (
+        F.col("upper_bound").isNull() | (value <= F.col("upper_bound"))
+    )
+    both = sets[0].select("feature", "value", F.col("rows").alias("_t"), F.lit(0).alias("_r")).unionByName(
+        sets[1].select("feature", "value", F.lit(0).alias("_t"), F.col("rows").alias("_r"))
+    )
+    counted = (
+        both.join(F.broadcast(bins), "feature")
+        .filter(inside)
+        .groupBy("feature", "bin")
+        .agg(F.sum("_t").alias("_t"), F.sum("_r").alias("_r"))
+    )
+    whole = Window.partitionBy("feature")
+    rows = bins.join(counted, ["feature", "bin"], "left").select(
+        *bins.columns,
+        F.coalesce("_t", F.lit(0)).alias("training_rows"),
+        F.coalesce("_r", F.lit(0)).alias("recent_rows"),
+    )
+    return rows.select(
+        "*",
+        *[
+            F.try_divide(F.col(f"{s}_rows"), F.sum(f"{s}_rows").over(whole)).alias(f"{s}_share")
+            for s in ("training", "recent")
+        ],
+    )
+
+
 def accuracy_drift(
     features: DataFrame,
     model: Transformer,

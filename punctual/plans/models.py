@@ -7,14 +7,22 @@ recomputing the fact. The registry of each job run lives in its own folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from punctual.models import monitoring
 from punctual.models.registry import ModelRegistry
-from punctual.models.training import chronological_split, fit_forest, with_predictions
+from punctual.models.training import (
+    NotEnoughRows,
+    chronological_split,
+    fit_forest,
+    with_predictions,
+)
 from punctual.operators.features import training_rows
-from punctual.operators.storage import overwrite_snapshot, read_path_table
+from punctual.operators.storage import overwrite_snapshot, publish_table, read_path_table
 from punctual.plans.common import scratch
 from punctual.plans.gold import feature_rows, stored_features, utc
 
@@ -149,3 +157,69 @@ def drift_log(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 retrain=False)
     monitoring.retrain_on_drift(registry, features, AS_OF, checked_at=utc(CLOCK), log_path=log)
     return read_path_table(spark, log)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How the latest completed days spread over the training rows' deciles, per feature."""
+    features = stored_features(spark, tables_dir)
+    usable = training_rows(features)
+    try:
+        split, _, _ = chronological_split(usable)
+        training = split.filter(~F.col("is_test"))
+    except NotEnoughRows:
+        training = usable.limit(0)
+    return monitoring.feature_drift(training, monitoring.evaluation_rows(features, as_of))
+
+
+DAILY_RUN_SCHEMA = StructType(
+    [
+        *monitoring.DRIFT_LOG_SCHEMA.fields[:7],
+        StructField("scored_date", DateType()),
+        StructField("rows_scored", LongType()),
+        StructField("rows_predicted_on_time", LongType()),
+    ]
+)
+
+
+def daily_model_run(
+    registry: ModelRegistry,
+    features: DataFrame,
+    schema: str,
+    as_of: dt.date | None = None,
+    clock: dt.datetime | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Score the latest day and check drift with the registry's current champion.
+
+    Trains nothing. The run sees feature rows up to ``as_of`` (today in UTC by
+    default), so a past day can be run again. It overwrites ``<schema>.predicted_delay``
+    with the scores, unless there is no row to score, and appends the check to
+    ``<schema>.model_drift_metrics``. ``location`` is where a schema that does not
+    exist yet keeps its tables. Returns one row: the check, the latest service
+    date, the rows scored and those predicted on time; none without a champion.
+    """
+    spark = registry.spark
+    clock = clock or dt.datetime.now(dt.timezone.utc)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
+    champion = registry.champion()
+    if champion is None:
+        return spark.createDataFrame([], DAILY_RUN_SCHEMA)
+    model = registry.load(champion.version)
+    seen = features.filter(F.col("service_date") <= F.lit(as_of))
+    day = seen.agg(F.max("service_date")).first()[0]
+    scored = on_time = 0
+    rows = monitoring.scoring_set(seen.filter(F.col("service_date") == F.lit(day)))
+    if not rows.isEmpty():
+        scores = monitoring.batch_score(rows, model, champion.version, clock)
+        scored = publish_table(spark, scores, schema, "predicted_delay", location)
+        on_time = spark.table(f"`{schema}`.predicted_delay").filter("predicted_on_time").count()
+    check = monitoring.accuracy_drift(
+        seen, model, champion, as_of.isoformat(), checked_at=clock
+    ).first()
+    log = monitoring.as_log_rows(
+        spark.createDataFrame([tuple(check)], StructType(DAILY_RUN_SCHEMA.fields[:7]))
+    )
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{where}")
+    log.write.mode("append").saveAsTable(f"`{schema}`.model_drift_metrics")
+    return spark.createDataFrame([(*check, day, scored, on_time)], DAILY_RUN_SCHEMA)

@@ -1,10 +1,10 @@
-"""Report jobs: delay profiles, lateness hotspots, alert exposure, stalled vehicles."""
+"""Report jobs: delays, lateness, alerts, stalled vehicles, and how the timetable ran."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.operators import reports
+from punctual.operators import reports, service
 from punctual.plans.common import bronze, silver
 from punctual.plans.gold import fact
 from punctual.settings import RULES
@@ -30,3 +30,31 @@ def alert_route_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_position_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle snapshots whose position timestamp did not advance."""
     return reports.vehicle_position_gaps(bronze(spark, tables_dir, "vehiclepos"))
+
+
+def service_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips reported and stops served, skipped and unreported per day and route."""
+    return service.service_delivery(
+        bronze(spark, tables_dir, "trips"),
+        bronze(spark, tables_dir, "stop_times"),
+        silver(spark, tables_dir, "realtime"),
+    )
+
+
+def route_headway_regularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against scheduled gaps between vehicles per day, route and stop."""
+    return service.route_headway_regularity(
+        silver(spark, tables_dir, "realtime"),
+        bronze(spark, tables_dir, "trips"),
+        bronze(spark, tables_dir, "stop_times"),
+    )
+
+
+def arrival_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the feed's arrival predictions per route and time ahead."""
+    return service.arrival_prediction_accuracy(bronze(spark, tables_dir, "realtime"))
+
+
+def timetable_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each scheduled stop with its period of validity."""
+    return service.timetable_history(bronze(spark, tables_dir, "stop_times"))

@@ -121,6 +121,65 @@ def _openers(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], Dat
     return {name: partial(bronze, spark, tables_dir, name) for name in BRONZE_TABLES}
 
 
+VALIDATION_SCHEMA = StructType(
+    [
+        *quality.REPORT_SCHEMA.fields,
+        StructField("bronze_rows", LongType()),
+        StructField("silver_rows", LongType()),
+    ]
+)
+
+
+def validate_silver(
+    spark: SparkSession,
+    bronze_tables: dict[str, Callable[[], DataFrame]],
+    silver_tables: dict[str, Callable[[], DataFrame]],
+    report_path: str,
+) -> DataFrame:
+    """Check every cleaned table and compare its row count with bronze.
+
+    Each table is given as a function that opens it. The report has one row per
+    configured check, counted on the cleaned table, and a ``row_count`` row per
+    table that passes when the cleaned table holds rows. It is appended to
+    ``report_path``. A table that is missing or fails does not stop the others;
+    :class:`~punctual.operators.quality.QualityReportError` follows once the
+    report of those that worked is stored.
+    """
+    rows, failures = [], {}
+    for name, opened in silver_tables.items():
+        try:
+            cleaned = opened()
+            checks = quality.table_checks(cleaned, name, RULES[name]).collect()
+            counts = quality.check_row_count(bronze_tables[name](), cleaned).first()
+        except Exception as exc:
+            failures[name] = f"{type(exc).__name__}: {exc}"
+            continue
+        rows += [(*check, None, None) for check in checks]
+        rows.append((name, "row_count", "", None, counts["passed"], counts["bronze_rows"],
+                     counts["silver_rows"]))
+    report = spark.createDataFrame(rows, VALIDATION_SCHEMA)
+    report.write.mode("append").parquet(report_path)
+    if failures:
+        raise quality.QualityReportError(failures, report)
+    return report
+
+
+def silver_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean all seven bronze tables, then check what was stored."""
+    out = scratch(spark, "silver_validation")
+
+    def cleaned(name: str) -> DataFrame:
+        overwrite_snapshot(silver(spark, tables_dir, name), f"{out}/silver/{name}")
+        return read_path_table(spark, f"{out}/silver/{name}")
+
+    return validate_silver(
+        spark,
+        _openers(spark, tables_dir),
+        {name: partial(cleaned, name) for name in BRONZE_TABLES},
+        f"{out}/silver_validation",
+    )
+
+
 def rule_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The not-null rule of the required stop columns on every bronze stops row."""
     stops = bronze(spark, tables_dir, "stops")

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from punctual.oracle import EXPECTED_SQL
-from punctual.plans import gold, ingest, reports, silver, storage
+from punctual.plans import gold, ingest, models, reports, silver, storage
 from punctual.models import monitoring
 from tests.conftest import data_dir
 
@@ -63,6 +63,11 @@ JOBS = {
     "stop_lateness_hotspots": reports.stop_lateness_hotspots,
     "alert_route_exposure": reports.alert_route_exposure,
     "vehicle_position_gaps": reports.vehicle_position_gaps,
+    "service_delivery": reports.service_delivery,
+    "route_headway_regularity": reports.route_headway_regularity,
+    "arrival_prediction_accuracy": reports.arrival_prediction_accuracy,
+    "timetable_history": reports.timetable_history,
+    "feature_drift": models.feature_drift,
 }
 
 
