@@ -53,6 +53,25 @@ def overwrite_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, values: set) -> None:
+    """Replace the partitions ``values`` of a path table with ``rows``; others stay unwritten.
+
+    ``rows`` holds rows of those partitions only and may be read from the table
+    itself. A partition left without rows is overwritten with none.
+    """
+    if not values:
+        return
+    staged = rows.checkpoint()
+    filled = {r[0] for r in staged.select(column).distinct().collect()}
+    if filled:
+        staged.hint("rebalance", F.col(column)).write.partitionBy(column).mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(path)
+    for value in values - filled:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 PUBLISH_SCHEMA = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )
@@ -80,7 +99,8 @@ def publish_table(
     return int(obs.get["rows"])
 
 
-def _null_safe_all(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+def null_safe_all(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """True when both sides agree in every listed column, nulls equal."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & left[c].eqNullSafe(right[c])
@@ -104,7 +124,7 @@ def quarantine_append(spark: SparkSession, rejected: DataFrame, path: str) -> in
             t.unionByName(o.limit(0), allowMissingColumns=True).select(*cols)
             for t, o in ((rejected, existing), (existing, rejected))
         )
-        fresh = rejected.join(present, _null_safe_all(rejected, present, cols), "left_anti")
+        fresh = rejected.join(present, null_safe_all(rejected, present, cols), "left_anti")
     fresh = fresh.dropDuplicates().checkpoint()
     n = fresh.count()
     if n:

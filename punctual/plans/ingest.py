@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctual.functions.paths import path_key
-from punctual.operators.storage import append_evolving, quarantine_append, read_optional
+from punctual.operators.storage import (
+    append_evolving,
+    quarantine_append,
+    read_optional,
+    union_by_name,
+)
 from punctual.plans.common import bronze, scratch
 from punctual.session import table_path
 from punctual.settings import INGESTED_AT, SOURCE_FILE, TIMETABLE_TABLES
@@ -37,6 +42,29 @@ def _tables(spark: SparkSession, dirs: list[str], names) -> dict[str, list[DataF
     return out
 
 
+def unseen_archives(spark: SparkSession, files: DataFrame, seen_dirs: list[str]) -> DataFrame:
+    """Rows of ``files`` whose archive no bronze timetable table of ``seen_dirs`` names."""
+    seen = [
+        df.select(path_key(_archive_of()).alias("_key"))
+        for dfs in _tables(spark, seen_dirs, TIMETABLE_TABLES).values()
+        for df in dfs
+    ]
+    if not seen:
+        return files
+    keyed = files.withColumn("_key", path_key("path"))
+    return keyed.join(union_by_name(seen).distinct(), "_key", "left_anti").drop("_key")
+
+
+def unseen_snapshots(spark: SparkSession, files: DataFrame, seen_dirs: list[str]) -> DataFrame:
+    """path and feed of the ``files`` that no bronze table of their feed in ``seen_dirs`` names."""
+    tables = _tables(spark, seen_dirs, feeds.FEEDS)
+    by_feed = {
+        feed: union_by_name([df.select(SOURCE_FILE) for df in tables[feed]]) if feed in tables else None
+        for feed in feeds.FEEDS
+    }
+    return landing.new_files(files.select("path"), by_feed)
+
+
 def ingest_timetables(
     spark: SparkSession,
     archive_files: DataFrame,
@@ -53,19 +81,9 @@ def ingest_timetables(
     table_name and rows_appended.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
-    seen_parts = [
-        df.select(path_key(_archive_of()).alias("_key"))
-        for dfs in _tables(spark, seen_dirs, TIMETABLE_TABLES).values()
-        for df in dfs
-    ]
-    candidates = archive_files.withColumn("_key", path_key("path"))
-    if seen_parts:
-        seen = seen_parts[0]
-        for p in seen_parts[1:]:
-            seen = seen.unionByName(p)
-        candidates = candidates.join(seen.distinct(), "_key", "left_anti")
+    candidates = unseen_archives(spark, archive_files, seen_dirs)
     run = f"{dest_dir}/_members/{ingested_at.strftime('%Y%m%d_%H%M%S')}"
-    extracted = archives.extract_members(candidates.drop("_key"), run).collect()
+    extracted = archives.extract_members(candidates, run).collect()
     members = [r for r in extracted if r["error"] is None]
     damaged = [(r["path"], r["member"], r["error"]) for r in extracted if r["error"] is not None]
     if damaged:
@@ -122,25 +140,14 @@ def ingest_feed_files(
     across runs.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
-    tables = _tables(spark, seen_dirs, feeds.FEEDS)
-    by_feed = {}
-    for feed in feeds.FEEDS:
-        parts = tables.get(feed)
-        if parts:
-            df = parts[0].select(SOURCE_FILE)
-            for p in parts[1:]:
-                df = df.unionByName(p.select(SOURCE_FILE))
-            by_feed[feed] = df
-        else:
-            by_feed[feed] = None
-    listing = files.select("path")
-    fresh = landing.new_files(listing, by_feed)
+    fresh = unseen_snapshots(spark, files, seen_dirs)
     todo = files.join(fresh.select("path"), "path", "left_semi")
     decoded = feeds.decode_feed_files(todo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for feed in feeds.FEEDS:
             rows = landing.lineage_columns(feeds.FEED_ROWS[feed](decoded), ingested_at)
-            append_evolving(rows, table_path(dest_dir, feed))
+            if not rows.isEmpty():
+                append_evolving(rows, table_path(dest_dir, feed))
         status = feeds.file_status(todo.select("path"), decoded).persist()
         bad = status.filter(F.col("status") == "corrupt").select(
             "path", "feed", "error", F.lit(ingested_at).cast("timestamp").alias(INGESTED_AT)
@@ -148,9 +155,10 @@ def ingest_feed_files(
         known = read_optional(spark, f"{dest_dir}/quarantine_files")
         if known is not None:
             bad = bad.join(known.select("path").distinct(), "path", "left_anti").checkpoint()
-        bad.write.mode("append").parquet(f"{dest_dir}/quarantine_files")
+        if not bad.isEmpty():
+            bad.write.mode("append").parquet(f"{dest_dir}/quarantine_files")
         report_dir = f"{dest_dir}/_reports/{ingested_at.strftime('%Y%m%d_%H%M%S')}"
-        status.select("path", "feed", "entities", "status").write.parquet(report_dir)
+        status.select("path", "feed", "entities", "status").write.mode("overwrite").parquet(report_dir)
         out = spark.read.parquet(report_dir)
         status.unpersist()
     finally:

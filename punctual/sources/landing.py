@@ -9,12 +9,17 @@ the content column from the scan.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from punctual.functions.paths import feed_of, file_name_of, landing_stamp, path_key
+from punctual.session import file_system, ship_package
 from punctual.settings import INGESTED_AT, SOURCE_FILE
 
 MANIFEST_SCHEMA = StructType(
@@ -29,24 +34,37 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
-def list_landing(spark: SparkSession, pattern: str) -> DataFrame:
-    """Binary-file listing of files matching ``pattern`` (path, modificationTime, length).
+def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` (path, modificationTime, length), none of them opened.
 
-    A pattern that matches nothing gives an empty listing instead of an error.
+    A folder that does not exist gives an empty listing instead of an error.
     """
     try:
-        return (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "false")
-            .load(pattern)
-            .select("path", "modificationTime", "length")
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame(
-                [], "path string, modificationTime timestamp, length long"
-            )
-        raise
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        return files.select("path", "modificationTime", "length")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, modificationTime timestamp, length long")
+
+
+def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path in batch["path"]:
+            plain = re.sub("^file:/+", "/", path)
+            filesystem, inner = file_system(plain)
+            with filesystem.open_input_stream(inner, compression=None) as source:
+                yield pd.DataFrame({"path": [path], "content": [source.read()]})
+
+
+def with_content(listing: DataFrame) -> DataFrame:
+    """The path and content of each listed file, read by the tasks that hold its row.
+
+    Only the listed files are opened, however many the folder holds, and their
+    names never gather on one machine.
+    """
+    ship_package(listing.sparkSession)
+    return listing.select("path").mapInPandas(_read_batches, "path string, content binary")
 
 
 def landing_manifest(listing: DataFrame) -> DataFrame:
