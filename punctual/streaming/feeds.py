@@ -6,7 +6,8 @@ restart resumes without reading a file twice. Each micro-batch is decoded on
 the executors and written to ``<bronze>/<feed>/batch_id=<n>`` with an
 overwrite of that batch's folder only, so a batch replayed after a failure
 replaces its own output instead of duplicating it: every file's entities
-land exactly once. The sink is separate from the batch-ingest tables.
+land exactly once. Files that cannot be decoded are recorded the same way under
+``<bronze>/quarantine_files``, with their error. The sink is separate from the batch-ingest tables.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ def _batch_writer(bronze_dir: str, ingested_at: dt.datetime | None):
             for feed in feeds.FEEDS:
                 rows = landing.lineage_columns(feeds.FEED_ROWS[feed](decoded), ingested_at)
                 rows.write.mode("overwrite").parquet(f"{bronze_dir}/{feed}/batch_id={batch_id}")
+            damaged = decoded.filter(F.col("error").isNotNull()).select("path", "feed", "error")
+            damaged.write.mode("overwrite").parquet(f"{bronze_dir}/quarantine_files/batch_id={batch_id}")
         finally:
             decoded.unpersist()
 

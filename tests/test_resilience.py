@@ -15,6 +15,7 @@ from punctual.operators import quality, reports
 from punctual.operators.storage import quarantine_append, read_path_table
 from punctual.plans import ingest, silver
 from punctual.session import run_folder
+from punctual.streaming.feeds import start_feed_stream
 
 ARCHIVE = "/landing/gtfs/schedule_archive/run_id=20260302_010000/fetched_at=20260302_010000/{}.zip"
 LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -106,3 +107,15 @@ def test_late_ingested_snapshot_is_no_gap(spark):
     df = spark.createDataFrame(rows, "vehicle_id string, vehicle_timestamp long, _source_file string, _ingested_at timestamp")
     found = reports.vehicle_position_gaps(df).collect()
     assert [r.snapshot_file for r in found] == [file.format("20260302_101000")]
+
+
+def test_stream_records_a_damaged_snapshot_once(spark, tmp_path):
+    # Made up for this test: a snapshot that is no feed message.
+    landed = tmp_path / "landing/gtfs/realtime/run_id=20260401_000000/fetched_at=20260401_000000"
+    landed.mkdir(parents=True)
+    (landed / "data.pb").write_bytes(b"\xff\xff")
+    sink = str(tmp_path / "bronze")
+    for _ in range(2):
+        start_feed_stream(spark, str(tmp_path / "landing"), sink, str(tmp_path / "log")).awaitTermination()
+    row, = spark.read.parquet(f"{sink}/quarantine_files").collect()
+    assert row.feed == "realtime" and row.path.endswith("data.pb") and row.error
