@@ -4,7 +4,7 @@ Windows as long as an item are laid over a document wherever it shares a shingle
 of five words with any item. Their SimHash fingerprints meet those of the items
 of that length in a multi-index: fingerprints that differ in at most ``RADIUS``
 bits agree in at least one of ``RADIUS + 1`` blocks. The pairs found are compared
-on their shingles. Only built-in functions touch the rows.
+on their words and pairs of words. Only built-in functions touch the rows.
 """
 
 from __future__ import annotations
@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from punctual.session import read_table, run_folder
 
 SHINGLE = 5
-#: Bits that a window's fingerprint may differ in. One changed word in an item of
-#: forty moves four or five of the 64 bits, so that this is five deviations off.
-RADIUS = 15
+#: Bits that a window's fingerprint may differ in. One changed word in eight, about
+#: the most that still counts as a match, moves some ten of the 64 bits with a
+#: deviation of three, so that this is more than three deviations off.
+RADIUS = 20
 BITS = 64 // (RADIUS + 1)
+#: Punctuation before or behind a word; marks that stand alone are words.
+EDGES = r"(?<!\S)[\p{P}`]++(?=\S)|(?<=[^\s\p{P}`])[\p{P}`]++(?!\S)"
 
 
 def _words(text: str) -> Column:
-    """Lower-case words: runs of anything but ASCII white space."""
+    """Lower-case words: runs of anything but ASCII white space, without punctuation at their edges."""
     spaces = " \t\n\x0b\f\r"
-    return F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(spaces)), r"[\x20\x09-\x0D]+")
+    bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), EDGES, "")
+    return F.split(F.btrim(bare, F.lit(spaces)), r"[\x20\x09-\x0D]+")
 
 
 def _shingle_hashes() -> Column:
@@ -36,13 +40,19 @@ def _shingle_hashes() -> Column:
 
 
 def _fingerprint() -> Column:
-    """SimHash of ``words``: each bit is that of most of the words' hashes."""
+    """SimHash of ``words``: each bit is that of most of the words' hashes.
+
+    The hashes are an argument of the outer function, so that they are computed
+    once rather than for every bit.
+    """
     return F.expr(
-        """aggregate(
-             sequence(0, 63), 0L,
-             (bits, b) -> bits | if(
-               aggregate(hashes, 0L, (n, h) -> n + 2 * (shiftrightunsigned(h, b) & 1L) - 1L) > 0,
-               shiftleft(1L, b), 0L))"""
+        """transform(
+             array(transform(words, w -> xxhash64(w))),
+             hashes -> aggregate(
+               sequence(0, 63), 0L,
+               (bits, b) -> bits | if(
+                 aggregate(hashes, 0L, (n, h) -> n + 2 * (shiftrightunsigned(h, b) & 1L) - 1L) > 0,
+                 shiftleft(1L, b), 0L)))[0]"""
     )
 
 
@@ -53,15 +63,14 @@ def _blocks(fingerprint: str) -> Column:
 
 
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))")).withColumn(
-        "fingerprint", _fingerprint()
-    ).drop("hashes")
+    return rows.withColumn("fingerprint", _fingerprint())
 
 
-def _texts_of_shingles(words: str) -> Column:
+def _short_shingles(words: str) -> Column:
+    """The distinct words and pairs of neighbouring words."""
     return F.expr(
-        f"array_distinct(transform(sequence(0, greatest(size({words}) - {SHINGLE}, 0)), "
-        f"i -> concat_ws(' ', slice({words}, i + 1, {SHINGLE}))))"
+        f"array_distinct(concat({words}, transform(slice({words}, 2, size({words})), "
+        f"(w, i) -> concat_ws(' ', {words}[i], w))))"
     )
 
 
@@ -70,11 +79,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
 
     Returns ``doc_id``, ``item_id``, ``similarity`` and ``start`` (the word at which
     the item begins, from 0), one row per pair with its best match. Similarity is
-    that of the sets of five-word shingles, each weighted by its length: what
-    both share over what either has. Pairs below ``similarity`` are left out.
+    that of the sets of words and pairs of neighbouring words, a pair counting
+    twice: what both share over what the larger set has. Pairs of document and
+    item below ``similarity`` are left out, as are those without five words in a
+    row in common. One changed word leaves any item of ten words or more a match.
 
-    Words are runs of anything but ASCII white space, in lower case. Items of
-    fewer than five words, null or empty, match nothing, nor do such documents. A
+    Words are runs of anything but ASCII white space, in lower case and without
+    punctuation at their edges. Items of fewer than five words, null or empty, match nothing, nor do such documents. A
     document without an id is reported with a null one; rows that share an id
     are reported together. Other columns are ignored.
 
@@ -119,10 +130,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
         f"(shiftrightunsigned(fingerprint ^ item_fingerprint, {BITS} * b) & {(1 << BITS) - 1}L) = 0)"
     )
     pairs = windows.join(index, ["length", "block", "bits"]).where((F.bit_count(changed) <= RADIUS) & ~earlier)
-    pairs = pairs.withColumns({"ours": _texts_of_shingles("words"), "theirs": _texts_of_shingles("item_words")})
-    length = "aggregate({}, 0L, (n, s) -> n + length(s))"
+    pairs = pairs.withColumns({"ours": _short_shingles("words"), "theirs": _short_shingles("item_words")})
+    weight = "aggregate({}, 0L, (n, s) -> n + if(contains(s, ' '), 2L, 1L))"
     share = F.expr(
-        f"{length.format('array_intersect(ours, theirs)')} / {length.format('array_union(ours, theirs)')}"
+        f"{weight.format('array_intersect(ours, theirs)')} / "
+        f"greatest({weight.format('ours')}, {weight.format('theirs')})"
     )
     return (
         pairs.select("doc_id", "item_id", "start", share.alias("similarity"))

@@ -189,6 +189,23 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_despite_a_changed_word_or_quotation_marks(spark):
+    rng = random.Random(4)
+    items = {n: rng.sample(sorted({*_prose(rng, 400)}), n) for n in (10, 15, 30)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        variants = [item[:k] + ["extraordinarily"] + item[k + 1 :] for k in range(n)]
+        variants += [[f"“{item[0]}", *item[1:-1], f"{item[-1]}.”"], [f'("{item[0]},', *item[1:-1], f'{item[-1]}")'], ["-", *item, "-"]]
+        for words in variants:
+            expected.add((len(texts), n))
+            texts.append((len(texts), " ".join(_prose(rng, 20) + words + _prose(rng, 20))))
+        # The same words in another order, but for five in a row, are another text.
+        texts.append((len(texts), " ".join(item[:5] + item[:4:-1])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-300, 300, (700, 8))
