@@ -18,8 +18,6 @@ from punctual.session import read_table, run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 #: Blocks per output shard, before repeats.
 BLOCKS_PER_SHARD = 64
-#: Documents tried to fill up a source's last pass.
-FILLERS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: int) -> DataFrame:
@@ -48,56 +46,69 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most_repeats: i
     )
 
 
-def _last_pass(sized: DataFrame, rest: DataFrame) -> DataFrame:
-    """How far a source's last, partial pass goes: ``index``, ``last_block``, ``cut``, ``extras``.
+def _next_stretch(sized: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Take documents behind ``after`` until one is too long for what is left of ``gap``.
 
-    It takes the blocks before ``last_block`` and further documents up to ``cut``,
-    where the next would be too long. Of the ``FILLERS`` documents behind, it
-    takes each that still fits.
+    Documents longer than the whole gap are passed over. Returns ``index``,
+    ``after``, ``gap``, ``stop`` (the place of the document that was too long, or 2 if
+    none was) and ``missing``, what is left of the gap.
     """
-    rest = rest.where("rest > 0")
-    blocks = sized.join(rest, "index").groupBy("index", "rest", "block").agg(
-        F.sum("size").alias("words"), F.count("*").alias("n")
-    )
+    behind = sized.join(gaps, "index").where("draw > after and size <= gap")
     running = Window.partitionBy("index").orderBy("block")
     ends = (
-        blocks.withColumns({"until": F.sum("words").over(running), "rows": F.sum("n").over(running)})
-        .where("until > rest")
-        .withColumn("rows", F.col("rows") - F.min("rows").over(Window.partitionBy("index")))
-        .where(F.col("rows") - F.col("n") < FILLERS)
-        .groupBy("index", "rest")
+        behind.groupBy("index", "after", "gap", "block")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("until", F.sum("words").over(running))
+        .groupBy("index", "after", "gap")
         .agg(
-            F.min(F.struct(F.col("block").alias("last_block"), (F.col("until") - F.col("words")).alias("before"))).alias("end"),
-            F.max("block").alias("stop"),
+            F.max("until").alias("all"),
+            F.min(F.when(F.col("until") > F.col("gap"), F.struct("block", (F.col("until") - F.col("words")).alias("before")))).alias("end"),
         )
-        .select("index", "rest", "stop", "end.*")
     )
+    ends = ends.select("index", "after", "gap", "all", "end.*")
+    # Only the block in which the gap closes is read document by document.
     until = F.col("before") + F.sum("size").over(Window.partitionBy("index").orderBy("draw"))
-    near = sized.join(ends, "index").where("block between last_block and stop").withColumn("until", until)
-    fits = F.col("until") <= F.col("rest")
-    behind = F.slice(F.array_sort(F.collect_list(F.when(~fits, F.struct("draw", "size", "block")))), 1, FILLERS)
-    return (
-        near.groupBy("index", "last_block")
+    fits = F.col("until") <= F.col("gap")
+    stops = (
+        behind.join(ends.select("index", "block", "before"), ["index", "block"])
+        .withColumn("until", until)
+        .groupBy("index")
         .agg(
-            F.coalesce(F.max(F.when(fits, F.col("draw"))), F.lit(-1.0)).alias("cut"),
-            (F.first("rest") - F.max(F.when(fits, F.col("until")).otherwise(F.col("before")))).alias("missing"),
-            behind.alias("behind"),
-        )
-        .select(
-            "index",
-            "last_block",
-            "cut",
-            F.expr(
-                """aggregate(
-                     behind,
-                     struct(missing as missing, slice(behind, 1, 0) as taken),
-                     (state, x) -> if(x.size <= state.missing,
-                                      struct(state.missing - x.size as missing, concat(state.taken, array(x)) as taken),
-                                      state),
-                     state -> state.taken)"""
-            ).alias("extras"),
+            F.min(F.when(~fits, F.col("draw"))).alias("stop"),
+            F.max(F.when(fits, F.col("until")).otherwise(F.col("before"))).alias("taken"),
         )
     )
+    return ends.join(stops, "index", "left").select(
+        "index",
+        "after",
+        "gap",
+        F.coalesce("stop", F.lit(2.0)).alias("stop"),
+        (F.col("gap") - F.coalesce("taken", "all")).alias("missing"),
+    )
+
+
+def _last_pass(sized: DataFrame, rest: DataFrame, folder: str) -> DataFrame:
+    """What a source's last, partial pass takes: ``index``, ``stretches``, ``filled``.
+
+    The pass goes through all documents in order and takes each that still fits.
+    It is a list of stretches, each with the gap that its documents must fit;
+    ``filled`` are the blocks in which it takes words. Every stretch ends at a
+    document that fitted the gap before, so the gaps shrink fast and few are needed.
+    """
+    spark = sized.sparkSession
+    gaps = rest.where("rest > 0").select("index", F.lit(-1.0).alias("after"), F.col("rest").alias("gap"))
+    paths: list[str] = []
+    while not gaps.isEmpty():
+        paths.append(f"{folder}/stretches-{len(paths)}")
+        _next_stretch(sized, gaps).coalesce(1).write.parquet(paths[-1])
+        gaps = spark.read.parquet(paths[-1]).where("stop < 2 and missing >= 1").select(
+            "index", F.col("stop").alias("after"), F.col("missing").alias("gap")
+        )
+    stretch = "index int, after double, gap double, stop double"
+    found = spark.read.schema(stretch).parquet(*paths) if paths else spark.createDataFrame([], stretch)
+    taken = sized.where("size > 0").join(found, "index").where("draw > after and draw < stop and size <= gap")
+    filled = taken.select("index", "block").distinct().groupBy("index").agg(F.collect_list("block").alias("filled"))
+    return found.groupBy("index").agg(F.collect_list(F.struct("after", "gap", "stop")).alias("stretches")).join(filled, "index")
 
 
 def _split_among_shards(copies: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -177,13 +188,11 @@ def mix_sources(
     placed = sized.join(sources.select("index", "source", "blocks"), sized["source"].eqNullSafe(sources["source"])).select(
         "index", F.floor(F.col("draw") * F.col("blocks")).cast("int").alias("block"), "size", "draw"
     )
-    ends = _last_pass(placed, sources.select("index", "rest"))
+    ends = _last_pass(placed, sources.select("index", "rest"), folder)
     sources.join(ends, "index", "left").coalesce(1).write.parquet(f"{folder}/ends")
     ended = spark.read.parquet(f"{folder}/ends")
 
-    n_copies = F.col("passes") + F.when(
-        (F.col("block") <= F.col("last_block")) | F.array_contains("extras.block", F.col("block")), 1
-    ).otherwise(0)
+    n_copies = F.col("passes") + F.when(F.array_contains("filled", F.col("block")), 1).otherwise(0)
     copies = ended.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("at")).withColumn(
         "block", F.col("at").cast("int")
     ).where(n_copies > 0).select("index", "block", F.explode(F.sequence(F.lit(1), n_copies)).alias("pass"))
@@ -199,11 +208,7 @@ def mix_sources(
     out = out.join(
         dealt, (F.col("_source.index") == F.col("_dealt.index")) & (block == F.col("_dealt.block")), "left"
     )
-    last = (
-        (block < F.col("_source.last_block"))
-        | (F.col("_draw") <= F.col("_source.cut"))
-        | F.array_contains("_source.extras.draw", F.col("_draw"))
-    )
+    last = F.expr("exists(_source.stretches, x -> _draw > x.after and _draw < x.stop and _size <= x.gap)")
     n = F.col("_source.passes") + F.when(last, 1).otherwise(0)
     shards = F.slice(F.coalesce("_dealt.block_shards", F.array().cast("array<int>")), F.lit(1), n)
     return out.select(
