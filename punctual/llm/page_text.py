@@ -25,8 +25,8 @@ THRESHOLD = 0.25
 ARTICLE_WEIGHT = 10
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "head script style noscript template svg math iframe object canvas form button select textarea "
-    "nav footer aside menu dialog figure".split()
+    "head script style noscript template svg iframe object canvas form button select textarea "
+    "nav footer aside menu dialog annotation annotation-xml".split()
 )
 #: Words in a class, id or role that mark what stands around an article.
 SURROUNDINGS = frozenset(
@@ -35,10 +35,18 @@ SURROUNDINGS = frozenset(
     "popup promo promoted related replies reply respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Those of them that stand for what readers add, which may be longer than the article.
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
+#: Shares of the text from which an element is no surrounding, whatever its class.
+MOST, NEARLY_ALL = 0.5, 0.9
+#: Words that make a header that of an article.
+_HEADED = frozenset("article entry post story".split())
 #: Elements within a line of text; all others begin a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    "math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An element of the first kind ends open elements of the second, up to their list or table.
@@ -67,45 +75,47 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 
 
-def _surrounds(attributes: str) -> bool:
-    return any(
-        word.lower() in SURROUNDINGS
-        for value in _MARKS.findall(attributes)
-        for word in _NAME.findall("".join(value))
-    )
+def _surrounds(attributes: str, in_article: bool) -> float:
+    """The share of the text below which an element is left out for its class, id or role; or 0."""
+    words = {word.lower() for value in _MARKS.findall(attributes) for word in _NAME.findall("".join(value))}
+    found = words & SURROUNDINGS
+    if not found or (found == {"header"} and (in_article or words & _HEADED)):
+        return 0
+    return NEARLY_ALL if found & REPLIES else MOST
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: path, text and how many characters are links.
 
-    Text under skipped elements and surroundings is left out. Unclosed and
-    misplaced tags are read as browsers do in the common cases.
+    Text under skipped elements and surroundings is left out. An element whose
+    class marks a surrounding is kept if it holds an ``article`` or ``main`` element, or
+    most of the text: that of these elements, or of a page without them.
+    Unclosed and misplaced tags are read as browsers do in the common cases.
     """
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    open_tags: list[tuple[str, bool]] = []  # names, and whether their text is left out
-    parts: list[str] = []
-    linked = 0
+    found_blocks: list[tuple[tuple[str, ...], list[tuple[str, int, bool]]]] = []
+    # Names, whether their text is left out, and the innermost marked element.
+    open_tags: list[tuple[str, bool, int]] = []
+    parts: list[tuple[str, int, bool]] = []
+    # Marked elements: the one around each, the share of text that keeps it, its text. The first is the page.
+    around, least, held = [0], [0.0], [0]
+    inside = [False]  # whether they lie in an article
+    has_article = False
 
     def flush() -> None:
-        nonlocal linked
         if parts:
-            text = " ".join(entities.unescape("".join(parts)).split())
-            if text:
-                blocks.append((tuple(n for n, _ in open_tags if n not in INLINE), text, linked))
+            found_blocks.append((tuple(n for n, *_ in open_tags if n not in INLINE), parts.copy()))
             parts.clear()
-        linked = 0
 
     def close(k: int) -> None:
-        if any(n not in INLINE for n, _ in open_tags[k:]):
+        if any(n not in INLINE for n, *_ in open_tags[k:]):
             flush()
         del open_tags[k:]
 
     def add(text: str) -> None:
-        nonlocal linked
         if text and not (open_tags and open_tags[-1][1]):
-            parts.append(text)
-            if any(n == "a" for n, _ in open_tags):
-                linked += len(text)
+            mark = open_tags[-1][2] if open_tags else 0
+            parts.append((text, mark, any(n == "a" for n, *_ in open_tags)))
+            held[mark] += len(text) if not text.isspace() else 0
 
     at = 0
     for found in _MARKUP.finditer(html):
@@ -138,13 +148,40 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                         break
                 elif open_tags[k][0] in _LISTS:
                     break
-        names = [n for n, _ in open_tags]
-        header = name == "header" and not any(n in _ARTICLE for n in names)
-        out = bool(open_tags and open_tags[-1][1]) or name in SKIPPED or header
-        out = out or (name not in ("html", "body", *_ARTICLE) and _surrounds(found[4]))
-        open_tags.append((name, out))
+        in_article = any(n in _ARTICLE for n, *_ in open_tags)
+        out = bool(open_tags and open_tags[-1][1]) or name in SKIPPED or (name == "header" and not in_article)
+        mark = open_tags[-1][2] if open_tags else 0
+        if name in _ARTICLE and not out:
+            has_article = True
+            inner = mark
+            while least[inner]:
+                least[inner] = 0.0
+                inner = around[inner]
+        elif not out and name not in ("html", "body") and (share := _surrounds(found[4], in_article)):
+            around.append(mark)
+            least.append(share)
+            held.append(0)
+            inside.append(in_article)
+            mark = len(held) - 1
+        open_tags.append((name, out, mark))
     add(html[at:])
     flush()
+
+    for k in range(len(held) - 1, 0, -1):
+        held[around[k]] += held[k]
+    whole = held[0]
+    if has_article:
+        whole = sum(len(t) for path, pieces in found_blocks if any(n in _ARTICLE for n in path) for t, *_ in pieces if not t.isspace())
+    kept = [True]
+    for k in range(1, len(held)):
+        most = held[k] >= least[k] * whole and (inside[k] or not has_article)
+        kept.append(kept[around[k]] and (most or not least[k]))
+    blocks = []
+    for path, pieces in found_blocks:
+        pieces = [(text, link) for text, mark, link in pieces if kept[mark]]
+        text = " ".join(entities.unescape("".join(t for t, _ in pieces)).split())
+        if text:
+            blocks.append((path, text, sum(len(t) for t, link in pieces if link)))
     return blocks
 
 
@@ -163,7 +200,8 @@ def main_text(html: str | None) -> str:
     punctuation marks per block. The figures of neighbouring blocks are averaged,
     and those in an ``article`` or ``main`` element count ``ARTICLE_WEIGHT`` times. A
     path that reaches ``THRESHOLD`` of the page's mean brings in the other paths of
-    its container, such as headings, but for those that hold links alone. Null and
+    its container, such as headings. Paths that hold links alone come in only within
+    an ``article`` or ``main`` element or between other text of the container. Null and
     empty pages, and pages without text, give an empty string.
     """
     blocks = text_blocks(html or "")
@@ -184,7 +222,16 @@ def main_text(html: str | None) -> str:
     content = {
         _container(path) for path, values in by_path.items() if length[path] and sum(values) / len(values) >= least
     }
-    return "\n\n".join(text for path, text, _ in blocks if length[path] and _container(path) in content)
+    last = {_container(path): i for i, (path, _, _) in enumerate(blocks) if length[path]}
+    begun, texts = set(), []
+    for i, (path, text, _) in enumerate(blocks):
+        container = _container(path)
+        if length[path]:
+            begun.add(container)
+        within = any(n in _ARTICLE for n in path) or (container in begun and i < last[container])
+        if container in content and (length[path] or within):
+            texts.append(text)
+    return "\n\n".join(texts)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
