@@ -46,11 +46,16 @@ def _features(docs: DataFrame) -> DataFrame:
     )
 
 
-def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineModel:
+def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineModel | None:
     """Fit the document classifier on up to ``training_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``bad`` (0 or 1); which rows are used depends on their
-    ids alone. Rows without an id or a label are not used.
+    ids alone. Rows without an id or a label are not used. The model knows the
+    ``VOCABULARY`` most frequent words. Where no document is labelled, or all labels are
+    alike, there is nothing to learn: the result is None, and ``judge`` keeps every document.
+
+    The model is saved and loaded again: a fresh one carries its training summary,
+    which ties it to the session and can keep scoring tasks from being sent out.
     """
     spark = docs.sparkSession
     shared_folder(spark)
@@ -58,14 +63,20 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     chosen = labels.where("doc_id is not null and bad is not null").groupBy("doc_id").agg(F.max("bad").alias("bad"))
     chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).coalesce(1).write.parquet(f"{folder}/labels")
     labelled = docs.select("doc_id", "text").join(spark.read.parquet(f"{folder}/labels"), "doc_id")
-    _features(labelled).select("words", *_SHAPE, F.col("bad").cast("double").alias("label")).write.parquet(f"{folder}/training")
+    # A word that no text has keeps the vocabulary from being empty.
+    words = F.array_append("words", F.lit(" ")).alias("words")
+    _features(labelled).select(words, *_SHAPE, F.col("bad").cast("double").alias("label")).write.parquet(f"{folder}/training")
     training = spark.read.parquet(f"{folder}/training")
+    kinds, rows = training.agg(F.count_distinct("label"), F.count("*")).first()
+    if kinds < 2:
+        return None
     steps = [
-        CountVectorizer(inputCol="words", outputCol="counts", binary=True, vocabSize=VOCABULARY, minDF=5),
+        CountVectorizer(inputCol="words", outputCol="counts", binary=True, vocabSize=VOCABULARY, minDF=min(5, rows)),
         VectorAssembler(inputCols=["counts", *_SHAPE], outputCol="features"),
         LogisticRegression(regParam=0.002, elasticNetParam=1.0, maxIter=60, probabilityCol="probability"),
     ]
-    return Pipeline(stages=steps).fit(training)
+    Pipeline(stages=steps).fit(training).write().save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def _logit(p: Column | str) -> Column:
@@ -95,15 +106,19 @@ def _shrunk(groups: DataFrame, keys: list[str], prior: str, name: str) -> DataFr
     return groups.select(*keys, ((F.col("total") + weight * F.col(prior)) / (F.col("n") + weight)).alias(name))
 
 
-def judge(docs: DataFrame, model: PipelineModel, host: str = "source", path: str = "lang", reject_at: float = REJECT_AT) -> DataFrame:
+def judge(docs: DataFrame, model: PipelineModel | None, host: str = "source", path: str = "lang", reject_at: float = REJECT_AT) -> DataFrame:
     """The verdict on every document, from its text and its site.
 
     ``host`` and ``path`` are columns that name a document's site and its section;
     null is a value like any other. Returns ``doc_id``, ``p_text`` (bad by the text alone),
     ``p_host`` and ``p_path`` (share of bad documents there, shrunk), ``p_bad`` (all
     together) and ``kept`` (whether that is below ``reject_at``), one row per input row.
-    Null and empty texts are judged as texts without words.
+    Null and empty texts are judged as texts without words. Without a model nothing
+    speaks against any document: all probabilities are 0.
     """
+    if model is None:
+        nothing = (F.lit(0.0).alias(c) for c in ("p_text", "p_host", "p_path", "p_bad"))
+        return docs.select("doc_id", *nothing, F.lit(reject_at > 0).alias("kept"))
     spark = docs.sparkSession
     folder = run_folder(spark, "quality")
     scored = model.transform(_features(docs.select("doc_id", "text", F.col(host).alias("host"), F.col(path).alias("path"))))
