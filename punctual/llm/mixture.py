@@ -202,8 +202,9 @@ def mix_sources(
     dealt = spark.read.parquet(f"{folder}/blocks").select(F.struct("index", "block", "block_shards").alias("_dealt"))
 
     source = ended.select(F.struct("*").alias("_source"))
-    out = rows.withColumns({"_size": size, "_draw": draw}).join(
-        source, F.col("source").eqNullSafe(F.col("_source.source"))
+    # The caller's row travels as one struct, so that none of its names can clash.
+    out = rows.select(F.struct("*").alias("_row"), size.alias("_size"), draw.alias("_draw")).join(
+        source, F.col("_row.source").eqNullSafe(F.col("_source.source"))
     )
     out = out.join(
         dealt, (F.col("_source.index") == F.col("_dealt.index")) & (block == F.col("_dealt.block")), "left"
@@ -212,7 +213,7 @@ def mix_sources(
     n = F.col("_source.passes") + F.when(last, 1).otherwise(0)
     shards = F.slice(F.coalesce("_dealt.block_shards", F.array().cast("array<int>")), F.lit(1), n)
     return out.select(
-        *(rows[c] for c in rows.columns),
+        "_row.*",
         F.col("_size").alias("size"),
         F.col("_source.size").alias("source_size"),
         F.col("_source.target").alias("target"),
@@ -224,13 +225,15 @@ def mix_sources(
 def draw_mixture(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
     """The mixture itself: the columns of ``docs``, a row for each copy taken.
 
-    The copies of an output shard lie together, in random order. Takes the options
-    of ``mix_sources``.
+    The copies of an output shard lie in several parts, each in random order; the number
+    of parts grows with the session's shuffle partitions. Takes the options of ``mix_sources``.
     """
     mixed = mix_sources(docs, seed=seed, **options)
-    copies = mixed.select(*(mixed[c] for c in docs.columns if c in mixed.columns), F.explode("shards").alias("_shard"))
-    place = F.xxhash64(F.lit(seed), "_shard", "doc_id", "text")
-    return copies.repartition("_shard").sortWithinPartitions("_shard", place).drop("_shard")
+    row = F.struct(*(mixed[c] for c in docs.columns if c in mixed.columns)).alias("row")
+    copies = mixed.select(row, F.explode("shards").alias("shard"))
+    place = F.xxhash64(F.lit(seed), "shard", "row.doc_id", "row.text")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copies.repartition("shard", F.pmod(place, F.lit(parts))).sortWithinPartitions("shard", place).select("row.*")
 
 
 def mixed_documents(spark, tables_dir: str) -> DataFrame:
