@@ -244,8 +244,11 @@ def train(docs: DataFrame, labels: DataFrame, lang: str = "lang", training_rows:
     folder = run_folder(spark, "toxicity")
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(lang).cast("string").alias("lang"))
-    place = F.xxhash64("doc_id").alias("place")
-    sample = texts.where(F.octet_length("text") <= TRAINING_BYTES).join(known, "doc_id").select(place, "text", "lang", "toxic")
+    texts = texts.where(F.octet_length("text") <= TRAINING_BYTES)
+    # The sample is chosen by ids, so that texts outside it are never moved.
+    chosen = texts.select("doc_id").join(known, "doc_id").distinct().withColumn("place", F.xxhash64("doc_id"))
+    chosen = chosen.orderBy("place", "doc_id").limit(training_rows)
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("place", "text", "lang", "toxic")
     sample.orderBy("place", "text").limit(training_rows).write.parquet(f"{folder}/sample")
     sample = spark.read.parquet(f"{folder}/sample")
     if sample.agg(F.count_distinct("toxic")).first()[0] < 2:
