@@ -2,13 +2,15 @@
 
 Both ingests are incremental: a landed file whose path key already appears
 among the source files of its bronze table is skipped, so rerunning a job
-appends nothing. Only small metadata (the members of the new archives) is
-collected on the driver; file contents are read and decoded by tasks.
+appends nothing. Files are listed, read, decoded and reported by tasks; of the
+archives, only the distinct header lines are collected.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,10 @@ from punctual.settings import INGESTED_AT, SOURCE_FILE, TIMETABLE_TABLES
 from punctual.sources import archives, feeds, landing
 
 
-def _archive_of(source: str = SOURCE_FILE):
+REPORT_SCHEMA = "path string, member string, table_name string, rows_appended long"
+
+
+def archive_of(source: str = SOURCE_FILE):
     """The archive path of a timetable source file (``<archive>/<member>``)."""
     return F.regexp_extract(F.col(source), r"^(.*)/[^/]*$", 1)
 
@@ -45,7 +50,7 @@ def _tables(spark: SparkSession, dirs: list[str], names) -> dict[str, list[DataF
 def unseen_archives(spark: SparkSession, files: DataFrame, seen_dirs: list[str]) -> DataFrame:
     """Rows of ``files`` whose archive no bronze timetable table of ``seen_dirs`` names."""
     seen = [
-        df.select(path_key(_archive_of()).alias("_key"))
+        df.select(path_key(archive_of()).alias("_key"))
         for dfs in _tables(spark, seen_dirs, TIMETABLE_TABLES).values()
         for df in dfs
     ]
@@ -65,55 +70,75 @@ def unseen_snapshots(spark: SparkSession, files: DataFrame, seen_dirs: list[str]
     return landing.new_files(files.select("path"), by_feed)
 
 
+def _without_stored(
+    spark: SparkSession, rows: DataFrame, path: str, broken: Collection[dt.datetime]
+) -> DataFrame:
+    """``rows`` less those that runs which broke off had appended to ``path`` already.
+
+    ``rows`` have no ingestion time yet. Stored rows are read only if their time is one
+    of ``broken``; of repeated rows, as many stay as are missing.
+    """
+    stored = read_optional(spark, path) if broken else None
+    if stored is None:
+        return rows
+    stored = stored.filter(F.col(INGESTED_AT).isin(list(broken))).drop(INGESTED_AT)
+    columns = list(dict.fromkeys([*rows.columns, *stored.columns]))
+    ours, theirs = (
+        t.unionByName(o.limit(0), allowMissingColumns=True).select(*columns)
+        for t, o in ((rows, stored), (stored, rows))
+    )
+    return ours.exceptAll(theirs)
+
+
 def ingest_timetables(
     spark: SparkSession,
     archive_files: DataFrame,
     seen_dirs: list[str],
     dest_dir: str,
     ingested_at: dt.datetime | None = None,
+    broken: Collection[dt.datetime] = (),
 ) -> DataFrame:
     """Append the members of not yet ingested archives to bronze; report per member.
 
     ``seen_dirs`` are folders of bronze tables whose source files mark
     archives as ingested; ``dest_dir`` receives the appends (one Parquet
     table per member, new columns accepted). Archives and members that cannot be
-    read go to ``<dest_dir>/quarantine_archives``, each once. Returns path, member,
+    read go to ``<dest_dir>/quarantine_archives``, each once. Rows that runs with the
+    clocks ``broken`` have appended are not appended again. Returns path, member,
     table_name and rows_appended.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     candidates = unseen_archives(spark, archive_files, seen_dirs)
-    run = f"{dest_dir}/_members/{ingested_at.strftime('%Y%m%d_%H%M%S')}"
-    extracted = archives.extract_members(candidates, run).collect()
-    members = [r for r in extracted if r["error"] is None]
-    damaged = [(r["path"], r["member"], r["error"]) for r in extracted if r["error"] is not None]
-    if damaged:
-        quarantine_append(
-            spark,
-            spark.createDataFrame(damaged, "path string, member string, error string"),
-            f"{dest_dir}/quarantine_archives",
+    run = f"{dest_dir}/_members/{ingested_at.strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    archives.extract_members(candidates, run).write.parquet(f"{run}/manifest")
+    extracted = spark.read.parquet(f"{run}/manifest")
+    members = extracted.filter(F.col("error").isNull())
+    damaged = extracted.filter(F.col("error").isNotNull()).select("path", "member", "error")
+    if not damaged.isEmpty():
+        quarantine_append(spark, damaged, f"{dest_dir}/quarantine_archives")
+    reports = [spark.createDataFrame([], REPORT_SCHEMA)]
+    source = F.concat_ws("/", "path", "member")
+    for member, columns in archives.column_names(members).items():
+        table = member.removesuffix(".txt")
+        mine = members.filter(F.col("member") == member)
+        columns = [c for c in columns if c not in (INGESTED_AT, SOURCE_FILE)]
+        rows = archives.member_rows(mine, columns).select(
+            *(F.col(f"`{c}`") for c in columns),
+            F.concat_ws("/", "_path", "_member").alias(SOURCE_FILE),
         )
-    report = []
-    for table in TIMETABLE_TABLES:
-        mine = [r for r in members if r["member"] == f"{table}.txt"]
-        if not mine:
-            continue
-        sources = {r["file"]: f"{r['path']}/{r['member']}" for r in mine}
-        rows = archives.read_csv_files(
-            spark, [(r["file"], r["header"]) for r in mine], SOURCE_FILE, sources
-        ).withColumn(INGESTED_AT, F.lit(ingested_at).cast("timestamp"))
-        cols = [c for c in rows.columns if c not in (INGESTED_AT, SOURCE_FILE)]
-        rows = rows.select(*cols, INGESTED_AT, SOURCE_FILE).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = _without_stored(spark, rows, table_path(dest_dir, table), broken)
+        rows = landing.lineage_columns(rows, ingested_at).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = {r[0]: r[1] for r in rows.groupBy(SOURCE_FILE).count().collect()}
             append_evolving(rows, table_path(dest_dir, table))
+            counts = rows.groupBy(SOURCE_FILE).agg(F.count("*").alias("rows_appended"))
+            mine.withColumn(SOURCE_FILE, source).join(counts, SOURCE_FILE, "left").select(
+                "path", "member", F.lit(table).alias("table_name"),
+                F.coalesce("rows_appended", F.lit(0).cast("long")).alias("rows_appended"),
+            ).write.parquet(f"{run}/report/{table}")
         finally:
             rows.unpersist()
-        for r in mine:
-            report.append((r["path"], r["member"], table,
-                           int(counts.get(f"{r['path']}/{r['member']}", 0))))
-    return spark.createDataFrame(
-        report, "path string, member string, table_name string, rows_appended long"
-    )
+        reports.append(spark.read.schema(REPORT_SCHEMA).parquet(f"{run}/report/{table}"))
+    return union_by_name(reports)
 
 
 def ingest_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,6 +155,7 @@ def ingest_feed_files(
     seen_dirs: list[str],
     dest_dir: str,
     ingested_at: dt.datetime | None = None,
+    broken: Collection[dt.datetime] = (),
 ) -> DataFrame:
     """Decode new feed snapshots into bronze; report path, feed, entities and status.
 
@@ -137,7 +163,8 @@ def ingest_feed_files(
     feed's bronze tables in ``seen_dirs``. The decoded rows are persisted
     once and appended to ``<dest_dir>/<feed>.parquet`` with lineage; corrupt
     files go to ``<dest_dir>/quarantine_files`` with their error, one row per path
-    across runs.
+    across runs. Rows that runs with the clocks ``broken`` have appended are not
+    appended again.
     """
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     fresh = unseen_snapshots(spark, files, seen_dirs)
@@ -145,9 +172,11 @@ def ingest_feed_files(
     decoded = feeds.decode_feed_files(todo).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for feed in feeds.FEEDS:
-            rows = landing.lineage_columns(feeds.FEED_ROWS[feed](decoded), ingested_at)
+            rows = _without_stored(
+                spark, feeds.FEED_ROWS[feed](decoded), table_path(dest_dir, feed), broken
+            )
             if not rows.isEmpty():
-                append_evolving(rows, table_path(dest_dir, feed))
+                append_evolving(landing.lineage_columns(rows, ingested_at), table_path(dest_dir, feed))
         status = feeds.file_status(todo.select("path"), decoded).persist()
         bad = status.filter(F.col("status") == "corrupt").select(
             "path", "feed", "error", F.lit(ingested_at).cast("timestamp").alias(INGESTED_AT)
@@ -194,24 +223,13 @@ def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stops.txt member of the landed archives, read by header name."""
     out = scratch(spark, "csv_scan")
-    members = [
-        r for r in archives.extract_members(
-            bronze(spark, tables_dir, "timetable_files"), out, ("stops.txt",)
-        ).collect()
-        if r["error"] is None
-    ]
-    sources = {r["file"]: r["path"] for r in members}
-    rows = archives.read_csv_files(
-        spark, [(r["file"], r["header"]) for r in members], "source_path", sources
-    )
+    archives.extract_members(
+        bronze(spark, tables_dir, "timetable_files"), out, ("stops.txt",)
+    ).write.parquet(f"{out}/manifest")
+    members = spark.read.parquet(f"{out}/manifest").filter(F.col("error").isNull())
     cols = ["stop_id", "stop_name", "stop_lat", "stop_lon", "location_type", "parent_station",
             "wheelchair_boarding", "platform_code"]
-    if rows is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*cols, "source_path"]))
-    return rows.select(
-        *[F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in cols],
-        "source_path",
-    )
+    return archives.member_rows(members, cols).select(*cols, F.col("_path").alias("source_path"))
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:

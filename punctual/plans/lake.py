@@ -3,6 +3,7 @@
 Below the lake's folder:
 
 * ``bronze/<table>.parquet``: every ingested row;
+* ``ingested_files``: the ledger of the landed files that bronze holds;
 * ``newest/<table>``: the newest row per key with its rule status, by ingestion day;
   the valid ones are silver, see :func:`silver_table`;
 * ``quarantine/<table>``: rejected rows, each once;
@@ -29,15 +30,19 @@ from punctual.operators.storage import (
     read_optional,
     replace_partitions,
 )
-from punctual.plans.ingest import (
-    ingest_feed_files,
-    ingest_timetables,
-    unseen_archives,
-    unseen_snapshots,
-)
+from punctual.plans.ingest import archive_of, ingest_feed_files, ingest_timetables
 from punctual.session import shared_folder, table_path
-from punctual.settings import BRONZE_TABLES, FEED_TABLES, INGESTED_AT, LOOKBACK_HOURS, RULES
+from punctual.settings import (
+    BRONZE_TABLES,
+    FEED_TABLES,
+    INGESTED_AT,
+    LOOKBACK_HOURS,
+    RULES,
+    SOURCE_FILE,
+    TIMETABLE_TABLES,
+)
 from punctual.sources.landing import list_landing, with_content
+from punctual.sources.ledger import FileLedger
 
 FACT, DAILY, FEATURES = "fact_on_time_performance", "agg_route_daily_performance", "ml_features_trip_delay"
 DAY, STATUS = "_day", "_status"
@@ -214,51 +219,79 @@ def build(spark: SparkSession, lake: str, clock: dt.datetime | None = None) -> N
     _log(spark, lake, clock, "done")
 
 
+def _ledger(spark: SparkSession, lake: str) -> FileLedger:
+    """The lake's ledger of ingested files, begun from its bronze tables where it has none."""
+    ledger = FileLedger(spark, f"{lake}/ingested_files")
+    if not ledger.exists():
+        ledger.record(spark.createDataFrame([], "path string"))
+        for name in BRONZE_TABLES:
+            table = read_optional(spark, table_path(f"{lake}/bronze", name))
+            if table is not None:
+                source = archive_of() if name in TIMETABLE_TABLES else F.col(SOURCE_FILE)
+                ledger.record(table.select(source.alias("path")))
+    return ledger
+
+
+def _listed(spark: SparkSession, lake: str, landing: str) -> dt.datetime | None:
+    """The time of the last finished run that listed ``landing``."""
+    log = read_optional(spark, f"{lake}/refreshes")
+    if log is None:
+        return None
+    done = log.filter("step = 'done'").select("clock").distinct()
+    listed = log.filter(F.col("step") == f"listed {landing}").join(done, "clock", "left_semi")
+    last = listed.agg(F.unix_seconds(F.max("clock"))).first()[0]
+    return None if last is None else dt.datetime.fromtimestamp(last, dt.timezone.utc)
+
+
 def refresh(
-    spark: SparkSession, landing: str, lake: str, clock: dt.datetime | None = None
+    spark: SparkSession,
+    landing: str,
+    lake: str,
+    clock: dt.datetime | None = None,
+    look_back: dt.timedelta | None = dt.timedelta(days=2),
 ) -> dict[str, int]:
     """Ingest what newly landed below ``<landing>/gtfs`` and update what it changes.
 
+    The first run lists the whole landing folder. Later ones list only run folders that are
+    at most ``look_back`` older than the last run that changed the lake, or all with None.
+    Files are new if the lake's ledger does not hold them; no bronze table is read to find them.
     Absent feeds are fine. New rows carry ``clock`` (now by default) as their
     ingestion time. Damaged files and archive members are recorded once, beside the
     bronze tables, and stop nothing; files that gave no row are not opened again.
     Returns the new rows per bronze table; without any, no table is written.
+
+    A run that broke off is completed by the next: files that it had not recorded are
+    read again, and only those of their rows that bronze lacks are appended.
     """
     shared_folder(spark)
     clock = clock or dt.datetime.now(dt.timezone.utc)
-    bronze, barren = f"{lake}/bronze", f"{lake}/files_without_rows"
-    files = list_landing(spark, f"{landing}/gtfs")
-    known = read_optional(spark, barren)
-    if known is not None:
-        files = files.join(known, "path", "left_anti")
-    snapshots = unseen_snapshots(
-        spark, files.filter(feed_of("path").isin(*FEED_TABLES)), [bronze]
-    ).select("path").checkpoint()
-    archives = unseen_archives(
-        spark, files.filter(F.col("path").endswith(".zip")).select("path"), [bronze]
-    ).checkpoint()
+    bronze, ledger = f"{lake}/bronze", _ledger(spark, lake)
+    last = _listed(spark, lake, landing) if look_back is not None else None
+    files = list_landing(spark, f"{landing}/gtfs", last and last - look_back, max(clock, dt.datetime.now(dt.timezone.utc)))
+    fresh = ledger.unrecorded(files.select("path")).checkpoint()
+    snapshots = fresh.filter(feed_of("path").isin(*FEED_TABLES))
+    archives = fresh.filter(F.col("path").endswith(".zip") & ~F.coalesce(feed_of("path").isin(*FEED_TABLES), F.lit(False)))
     unfinished = _unfinished(spark, lake)
     open_rows = [] if unfinished is None else unfinished.collect()
+    broken = {r["clock"] for r in open_rows}
     landed = not snapshots.isEmpty(), not archives.isEmpty()
     if not any(landed) and not open_rows:
         return {}
     _log(spark, lake, clock, "began")
-    gave_rows = []
+    _log(spark, lake, clock, f"listed {landing}")
+    touched = set(BRONZE_TABLES) if open_rows else set()
     if landed[1]:
-        report = ingest_timetables(spark, with_content(archives), [bronze], bronze, clock)
-        gave_rows.append(report.filter("rows_appended > 0").select("path"))
+        report = ingest_timetables(spark, with_content(archives), [], bronze, clock, broken)
+        touched |= {r[0] for r in report.select("table_name").distinct().collect()}
+        ledger.record(archives)
     if landed[0]:
-        report = ingest_feed_files(spark, with_content(snapshots), [bronze], bronze, clock)
-        gave_rows.append(report.filter("status = 'ok'").select("path"))
-    for paths in gave_rows:
-        snapshots, archives = (df.join(paths, "path", "left_anti") for df in (snapshots, archives))
-    without = snapshots.unionByName(archives)
-    if not without.isEmpty():
-        without.write.mode("append").parquet(barren)
+        ingest_feed_files(spark, with_content(snapshots), [], bronze, clock, broken)
+        touched |= {r[0] for r in snapshots.select(feed_of("path")).distinct().collect()}
+        ledger.record(snapshots)
 
     clocks = [clock, *{r["clock"] for r in open_rows}]
     incoming, counts = {}, {}
-    for name in BRONZE_TABLES:
+    for name in (n for n in BRONZE_TABLES if n in touched):
         table = read_optional(spark, table_path(bronze, name))
         if table is not None:
             rows = table.filter(F.col(INGESTED_AT).isin(clocks))

@@ -3,21 +3,23 @@
 Archives are unzipped inside ``mapInPandas`` tasks, one archive at a time,
 and each wanted member is written as its own file under a folder named after
 the archive's landing path, through ``pyarrow.fs`` so the folder may be on
-any shared file system. The extracted CSV files are then read by Spark's CSV
-source. Spark maps CSV columns by position within one read, so files are
-grouped by their header line and each group is read separately, then the
-groups are unioned by column name.
+any shared file system. Each extracted member is then parsed by the task that
+holds its row of the manifest, column by column name, so neither the members'
+names nor their rows pass through one machine.
 """
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.paths import path_key
@@ -28,6 +30,9 @@ TIMETABLE_MEMBERS = ("stops.txt", "routes.txt", "trips.txt", "stop_times.txt")
 #: Bytes of a member copied at a time.
 COPY_BYTES = 1 << 20
 
+#: CSV rows handed over at a time.
+ROWS_AT_ONCE = 20_000
+
 EXTRACT_SCHEMA = (
     "path string, member string, n_bytes long, n_lines long, header string, file string, "
     "error string"
@@ -113,50 +118,61 @@ def extract_members(
     return src.mapInPandas(_extract_batches(out_dir, tuple(members)), EXTRACT_SCHEMA)
 
 
-def read_csv_files(
-    spark: SparkSession,
-    files: list[tuple[str, str]],
-    source_col: str = "_source_file",
-    sources: dict[str, str] | None = None,
-) -> DataFrame | None:
-    """Read CSV files with headers as text, aligned by column name.
+def header_names(header: str) -> list[str]:
+    """Column names of a header line; a column without a name is called ``_c<position>``."""
+    names = next(csv.reader([header]), [])
+    return [name or f"_c{i}" for i, name in enumerate(names)]
+
+
+def column_names(members: DataFrame) -> dict[str, list[str]]:
+    """The columns of each member name over all archives, in order of first appearance.
 
-    ``files`` lists ``(file path, header line)``; files sharing a header are
-    read together. Every value is a string, empty fields are null, quoted
-    fields keep commas and doubled quotes become one. ``source_col`` holds
-    ``sources[file]`` (default: the file path read). Returns None for no files.
+    Only the distinct headers are collected, of which a feed has a few. Names that
+    differ in upper and lower case are one column.
     """
-    groups: dict[str, list[str]] = {}
-    for path, header in files:
-        groups.setdefault(header, []).append(path)
-    parts = []
-    for paths in groups.values():
-        df = spark.read.csv(
-            paths,
-            header=True,
-            inferSchema=False,
-            escape='"',
-            quote='"',
-            enforceSchema=False,
-            mode="PERMISSIVE",
-        )
-        df = df.withColumn("_file", F.col("_metadata.file_path"))
-        parts.append(df)
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    if sources:
-        mapping = spark.createDataFrame(list(sources.items()), "_url string, _src string")
-        out = out.join(F.broadcast(mapping), _url_key(F.col("_file")) == _url_key(F.col("_url")),
-                       "left").withColumn(source_col, F.col("_src")).drop("_url", "_src")
-    else:
-        out = out.withColumn(source_col, F.col("_file"))
-    return out.drop("_file")
-
-
-def _url_key(c):
-    """A file path without scheme and URL escapes, for matching listings to reads."""
-    plain = F.regexp_replace(F.url_decode(c), r"^file:(//)?", "")
-    return F.regexp_replace(plain, r"^/+", "/")
+    found: dict[str, dict[str, str]] = {}
+    for member, header in sorted(members.select("member", "header").distinct().collect()):
+        for name in header_names(header):
+            found.setdefault(member, {}).setdefault(name.lower(), name)
+    return {member: list(names.values()) for member, names in found.items()}
+
+
+def _parse(file: str, columns: list[str]) -> Iterator[list[list[str | None]]]:
+    """The values of ``columns``, a list for each, of up to ``ROWS_AT_ONCE`` rows at a time."""
+    csv.field_size_limit((1 << 31) - 1)
+    filesystem, path = file_system(file)
+    with filesystem.open_input_stream(path, compression=None) as source:
+        lines = io.TextIOWrapper(source, encoding="utf-8-sig", errors="replace", newline="")
+        places: dict[str, int] = {}
+        for i, name in enumerate(header_names(lines.readline().rstrip("\r\n"))):
+            places.setdefault(name.lower(), i)
+        wanted = [places.get(name.lower()) for name in columns]
+        rows = (row for row in csv.reader(lines) if len(row) > 1 or (row and row[0].strip()))
+        while part := list(itertools.islice(rows, ROWS_AT_ONCE)):
+            yield [[row[i] or None if i is not None and i < len(row) else None for row in part] for i in wanted]
+
+
+def member_rows(members: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of extracted CSV members: ``columns`` as text after ``_path`` and ``_member``.
+
+    ``members`` are rows of :func:`extract_members` without an error. Columns are found by
+    header name; one that a file lacks is null, and so is an empty field. Quoted fields keep
+    commas and doubled quotes become one. Fields missing at the end of a row are null,
+    surplus ones are left out, blank lines are skipped.
+    """
+    spark = members.sparkSession
+    ship_package(spark)
+    names = ["_path", "_member", *columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, member, file in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                for values in _parse(file, columns):
+                    n = len(values[0])
+                    yield pa.RecordBatch.from_arrays([pa.array(v, pa.string()) for v in ([path] * n, [member] * n, *values)], names)
+
+    # A manifest is small and would be one task; its members are not.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = members.select("path", "member", "file").repartition(tasks, "file")
+    escaped = (name.replace("`", "``") for name in names)
+    return spread.mapInArrow(run, ", ".join(f"`{name}` string" for name in escaped))

@@ -34,11 +34,20 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
-def list_landing(spark: SparkSession, folder: str) -> DataFrame:
+def list_landing(
+    spark: SparkSession, folder: str, since: dt.datetime | None = None, until: dt.datetime | None = None
+) -> DataFrame:
     """Every file below ``folder`` (path, modificationTime, length), none of them opened.
 
-    A folder that does not exist gives an empty listing instead of an error.
+    With ``since``, only run folders (``<feed>/run_id=<yyyyMMdd>_...``) from that day to
+    the day after ``until`` (now by default) are listed, so that a listing does not
+    grow with all that ever landed. A folder that does not exist gives an empty
+    listing instead of an error.
     """
+    if since is not None:
+        last = (until or dt.datetime.now(dt.timezone.utc)).date() + dt.timedelta(days=1)
+        days = [since.date() + dt.timedelta(days=i) for i in range((last - since.date()).days + 1)]
+        folder = f"{folder}/*/run_id={{{','.join(day.strftime('%Y%m%d') for day in days)}}}_*"
     try:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         return files.select("path", "modificationTime", "length")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from punctual.operators import features, punctuality
 from punctual.operators.cleaning import cleaned
-from punctual.plans import lake
+from punctual.plans import ingest, lake
 from punctual.settings import BRONZE_TABLES, RULES
+from punctual.sources import feeds
 from tests.conftest import data_dir
 
 CLOCK = dt.datetime(2026, 4, 2, tzinfo=dt.timezone.utc)
@@ -105,3 +106,49 @@ def test_a_run_that_broke_off_is_completed_by_the_next(spark, store, tmp_path, m
     lake.refresh(spark, str(tmp_path), store, clock + dt.timedelta(hours=2))
     _assert_equals_rebuild(spark, store)
     assert lake.refresh(spark, str(tmp_path), store, clock + dt.timedelta(hours=3)) == {}
+
+
+def _snapshots(landing, day, contents):
+    for i, content in enumerate(contents):
+        stamp = f"{day}_{i:02}0000"
+        _land(landing, f"gtfs/realtime/run_id={stamp}/fetched_at={stamp}/data.pb", content)
+
+
+def test_an_ingest_that_broke_off_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "lake")
+    found = spark.read.parquet(f"{data_dir('sf0.001')}/feed_files.parquet").filter("path LIKE '%/realtime/%'")
+    contents = [bytes(r.content) for r in found.orderBy("path").collect()]
+    _snapshots(landing, "20260401", contents)
+    append, bronze = ingest.append_evolving, f"{store}/bronze/realtime.parquet"
+
+    def part(rows, path):
+        append(rows.filter("crc32(entity_id) % 3 = 0"), path)
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(ingest, "append_evolving", part)
+    with pytest.raises(RuntimeError, match="lost"):
+        lake.refresh(spark, landing, store, CLOCK)
+    monkeypatch.setattr(ingest, "append_evolving", append)
+    stored = spark.read.parquet(bronze).count()
+    lake.refresh(spark, landing, store, CLOCK + dt.timedelta(hours=1))
+    files = spark.createDataFrame([(f"gtfs/realtime/{i}", c) for i, c in enumerate(contents)], "path string, content binary")
+    want = feeds.trip_updates(feeds.decode_feed_files(files)).drop("_source_file")
+    assert 0 < stored < want.count()
+    assert _rows(spark.read.parquet(bronze).select(*want.columns)) == _rows(want)
+    assert lake.refresh(spark, landing, store, CLOCK + dt.timedelta(hours=2)) == {}
+
+
+def test_later_listings_leave_out_old_run_folders(spark, tmp_path, monkeypatch):
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "lake")
+    found = spark.read.parquet(f"{data_dir('sf0.001')}/feed_files.parquet").filter("path LIKE '%/realtime/%'")
+    content = bytes(found.orderBy("path").first().content)
+    _snapshots(landing, "20260101", [content])
+    n = lake.refresh(spark, landing, store, CLOCK)["realtime"]  # the first run lists everything
+    _snapshots(landing, "20260102", [content])
+    _snapshots(landing, "20260401", [content])
+    read = []
+    whole = lake.list_landing
+    monkeypatch.setattr(lake, "list_landing", lambda *args: read.append(whole(*args)) or read[-1])
+    assert lake.refresh(spark, landing, store, CLOCK + dt.timedelta(hours=1)) == {"realtime": n}
+    assert [r.path.split("run_id=")[1][:8] for r in read[0].collect()] == ["20260401"]
+    assert lake.refresh(spark, landing, store, CLOCK + dt.timedelta(hours=2), None) == {"realtime": n}

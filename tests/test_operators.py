@@ -322,11 +322,12 @@ def test_archive_extract_and_csv_by_header(spark):
         "path string, content binary",
     )
     out = run_folder(spark, "extract-test")
-    members = archives.extract_members(files, out).collect()
-    assert sorted((r.member, r.n_lines) for r in members) == [("stops.txt", 2), ("stops.txt", 3)]
-    rows = archives.read_csv_files(spark, [(r.file, r.header) for r in members], "src",
-                                   {r.file: r.path for r in members})
-    got = sorted((r.stop_id, r.stop_name, r.platform_code, r.src.split("/")[-2])
+    members = archives.extract_members(files, out)
+    assert sorted((r.member, r.n_lines) for r in members.collect()) == [("stops.txt", 2), ("stops.txt", 3)]
+    columns = archives.column_names(members)["stops.txt"]
+    assert sorted(columns) == ["platform_code", "stop_id", "stop_name"]
+    rows = archives.member_rows(members, columns)
+    got = sorted((r.stop_id, r.stop_name, r.platform_code, r._path.split("/")[-2])
                  for r in rows.collect())
     assert got == [("1", 'A "big" one', None, "run_id=1"), ("2", None, None, "run_id=1"),
                    ("3", " B ", "2", "run_id=2")]
