@@ -2,12 +2,14 @@
 
 Parquet is the storage format. Path tables are folders of Parquet files;
 appends add files and readers merge schemas, so later batches may add
-columns. Overwrites replace a folder's files and schema. Catalog tables are
-managed tables of a schema created with an explicit location.
+columns. Overwrites replace a folder's files and schema. Named tables are
+written to fresh folders, and their catalog entries switched when all is stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -48,9 +50,11 @@ def append_evolving(df: DataFrame, path: str) -> None:
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
     """Replace the rows and schema of a path table.
 
-    The written plan must not read ``path`` itself.
+    The new rows are computed and stored aside first, so a plan that fails leaves the
+    table as it was, and ``df`` may read the table itself. Readers that must never
+    find it half written need a named table, see :class:`Publication`.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.checkpoint().write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: set) -> None:
@@ -77,6 +81,56 @@ PUBLISH_SCHEMA = StructType(
 )
 
 
+class Publication:
+    """A new version of one or more named tables, which readers see once all of it is stored.
+
+    ``write`` stores a table's rows in a fresh folder. When the ``with`` block ends, the
+    catalog entries are pointed at the new folders, one quick catalog call for each table;
+    if the block raises, none is, and every name keeps its old rows. Old folders are
+    left as they are, so that queries which still read them can finish.
+
+    The schema is created if absent, with its tables below ``location``.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
+        self.spark, self.schema = spark, schema
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{where}")
+        root = spark.catalog.getDatabase(schema).locationUri.rstrip("/")
+        self.folder = f"{root}/versions/{uuid.uuid4().hex}"
+        self.rows: dict[str, int] = {}
+
+    def __enter__(self) -> Publication:
+        return self
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store the rows of table ``name``, count them into ``rows``, and return them as stored."""
+        obs = Observation(f"publish_{self.schema}_{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.folder}/{name}")
+        self.rows[name] = int(obs.get["rows"])
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def __exit__(self, kind, error, trace) -> None:
+        if kind is None:
+            for name in self.rows:
+                self._switch(name, f"{self.folder}/{name}")
+
+    def _switch(self, name: str, folder: str) -> None:
+        spark, table = self.spark, f"`{self.schema}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            if spark.table(table).schema == spark.read.parquet(folder).schema:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+                spark.catalog.refreshTable(table)
+                return
+            # Only the entry goes: renamed, a table that owns its files keeps them.
+            if spark.catalog.getTable(table).tableType == "MANAGED":
+                old = f"`{self.schema}`.`{name}_before_{uuid.uuid4().hex[:8]}`"
+                spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+            else:
+                spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -87,16 +141,12 @@ def publish_table(
     """Create ``schema`` if absent, overwrite ``schema.name`` and return its row count.
 
     The count is observed while the rows are written, so the data is passed
-    over once. ``location`` is where a newly created schema keeps its tables.
+    over once. ``location`` is where a newly created schema keeps its tables. Until the
+    new rows are complete, readers find the old ones.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{where}")
-    obs = Observation(f"publish_{schema}_{name}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(
-        f"`{schema}`.`{name}`"
-    )
-    return int(obs.get["rows"])
+    with Publication(spark, schema, location) as new:
+        new.write(name, df)
+    return new.rows[name]
 
 
 def null_safe_all(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:

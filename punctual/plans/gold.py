@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from punctual.functions import clock
 from punctual.functions.updates import explode_stop_updates as explode_updates
 from punctual.models.training import chronological_split as split_rows
 from punctual.operators import features, punctuality
-from punctual.operators.storage import PUBLISH_SCHEMA, publish_table, read_path_table
+from punctual.operators.storage import PUBLISH_SCHEMA, Publication, publish_table, read_path_table
 from punctual.plans.common import bronze, scratch, silver
 from punctual.settings import LOOKBACK_HOURS, ON_TIME_THRESHOLD_SECONDS
 
@@ -87,21 +88,29 @@ def route_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return punctuality.route_dashboard(route_daily_performance(spark, tables_dir))
 
 
-def publish_gold(spark: SparkSession, tables_dir: str, schema: str = "gold") -> DataFrame:
-    """Write the fact and the rollup as catalog tables; report their row counts.
+def publish_on_time(
+    spark: SparkSession,
+    fact: DataFrame,
+    schema: str,
+    location: str | None = None,
+    rollup: Callable[[DataFrame], DataFrame] = punctuality.route_daily_performance,
+) -> dict[str, int]:
+    """Overwrite the named fact and its daily rollup together; returns their row counts.
 
-    The rollup is computed from the stored fact, so the fact is built once.
+    Both names keep their old rows until both new tables are stored, so readers find
+    matching versions, also after a run that broke off. The rollup is computed from
+    the stored fact, so the fact is built once.
     """
+    with Publication(spark, schema, location) as new:
+        new.write("agg_route_daily_performance", rollup(new.write("fact_on_time_performance", fact)))
+    return new.rows
+
+
+def publish_gold(spark: SparkSession, tables_dir: str, schema: str = "gold") -> DataFrame:
+    """Write the fact and the rollup as catalog tables; report their row counts."""
     out = scratch(spark, "publish_gold")
-    n_fact = publish_table(spark, fact(spark, tables_dir), schema, "fact_on_time_performance",
-                           location=f"{out}/{schema}")
-    stored = spark.table(f"`{schema}`.`fact_on_time_performance`")
-    daily = punctuality.route_daily_performance(stored)
-    n_daily = publish_table(spark, daily, schema, "agg_route_daily_performance")
-    return spark.createDataFrame(
-        [("fact_on_time_performance", n_fact), ("agg_route_daily_performance", n_daily)],
-        PUBLISH_SCHEMA,
-    )
+    rows = publish_on_time(spark, fact(spark, tables_dir), schema, f"{out}/{schema}")
+    return spark.createDataFrame(list(rows.items()), PUBLISH_SCHEMA)
 
 
 def service_time_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def archive_of(source: str = SOURCE_FILE):
     return F.regexp_extract(F.col(source), r"^(.*)/[^/]*$", 1)
 
 
-def _tables(spark: SparkSession, dirs: list[str], names) -> dict[str, list[DataFrame]]:
+def bronze_tables(spark: SparkSession, dirs: list[str], names) -> dict[str, list[DataFrame]]:
+    """The tables ``names`` found in each of the folders ``dirs``."""
     out: dict[str, list[DataFrame]] = {}
     for name in names:
         for d in dirs:
@@ -51,7 +52,7 @@ def unseen_archives(spark: SparkSession, files: DataFrame, seen_dirs: list[str])
     """Rows of ``files`` whose archive no bronze timetable table of ``seen_dirs`` names."""
     seen = [
         df.select(path_key(archive_of()).alias("_key"))
-        for dfs in _tables(spark, seen_dirs, TIMETABLE_TABLES).values()
+        for dfs in bronze_tables(spark, seen_dirs, TIMETABLE_TABLES).values()
         for df in dfs
     ]
     if not seen:
@@ -62,7 +63,7 @@ def unseen_archives(spark: SparkSession, files: DataFrame, seen_dirs: list[str])
 
 def unseen_snapshots(spark: SparkSession, files: DataFrame, seen_dirs: list[str]) -> DataFrame:
     """path and feed of the ``files`` that no bronze table of their feed in ``seen_dirs`` names."""
-    tables = _tables(spark, seen_dirs, feeds.FEEDS)
+    tables = bronze_tables(spark, seen_dirs, feeds.FEEDS)
     by_feed = {
         feed: union_by_name([df.select(SOURCE_FILE) for df in tables[feed]]) if feed in tables else None
         for feed in feeds.FEEDS
