@@ -4,7 +4,9 @@ Versions are increasing integers written as text. Each training run appends
 one row to the runs table and saves its model under ``models/<version>``;
 an alias such as ``champion`` is moved by appending a row to the alias
 table, and the newest row per alias wins. Everything lives in one folder the
-whole cluster can reach, so any job can resolve the champion.
+whole cluster can reach, so any job can resolve the champion. Versions and alias
+moves are numbered by creating a file that must not exist yet, so that jobs which
+run at the same time never get the same number.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from punctual.operators.storage import claim
 from punctual.settings import CHAMPION_ALIAS
 
 RUNS_SCHEMA = StructType(
@@ -98,11 +101,22 @@ class ModelRegistry:
         """Every alias move, oldest first by sequence."""
         return self._read(self.aliases_path, ALIAS_SCHEMA)
 
+    def _claim(self, kind: str, above: int) -> int:
+        """The smallest number over ``above`` that no job has claimed, now claimed by this one."""
+        number = above + 1
+        while not claim(self.spark, f"{self.folder}/claims/{kind}-{number}"):
+            number += 1
+        return number
+
     def next_version(self) -> str:
         """One more than the greatest recorded version; ``'1'`` for an empty registry."""
         top = self.runs().agg(F.max(F.col("model_version").try_cast("long"))).first()[0]
         return str((top or 0) + 1)
 
+    def claim_version(self) -> str:
+        """The next version that no other job has claimed; this one alone may record it."""
+        return str(self._claim("version", int(self.next_version()) - 1))
+
     def record_run(
         self,
         model: Transformer,
@@ -116,7 +130,7 @@ class ModelRegistry:
         version: str | None = None,
     ) -> dict:
         """Save ``model`` under a new version and append its run row; returns the row."""
-        version = version or self.next_version()
+        version = version or self.claim_version()
         if not isinstance(model, PipelineModel):
             model = PipelineModel(stages=[model])
         model.write().overwrite().save(self.model_path(version))
@@ -136,8 +150,8 @@ class ModelRegistry:
 
     def set_alias(self, version: str, alias: str = CHAMPION_ALIAS) -> None:
         """Point ``alias`` at ``version``."""
-        seq = self.aliases().agg(F.max("seq")).first()[0]
-        row = {"alias": alias, "model_version": version, "set_at": _now(), "seq": (seq or 0) + 1}
+        seq = self._claim("alias", self.aliases().agg(F.max("seq")).first()[0] or 0)
+        row = {"alias": alias, "model_version": version, "set_at": _now(), "seq": seq}
         self.spark.createDataFrame([row], ALIAS_SCHEMA).write.mode("append").parquet(
             self.aliases_path
         )

@@ -8,21 +8,52 @@ written to fresh folders, and their catalog entries switched when all is stored.
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """A path as Hadoop's type, and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (checked through Hadoop)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop(spark, path)
     return bool(fs.exists(hpath))
 
 
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob pattern."""
+    hpath, fs = _hadoop(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(hpath) or []]
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if it is there already, so one caller alone gets True."""
+    hpath, fs = _hadoop(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if fs.getScheme() == "file":  # Hadoop's local files have no exclusive creation
+        try:
+            os.close(os.open(hpath.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError as exc:
+        if fs.exists(hpath):
+            return False
+        raise exc
+    return True
+
+
 def read_path_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Read a Parquet path table, merging the schemas of its files."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)

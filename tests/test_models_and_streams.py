@@ -219,3 +219,33 @@ def test_streamed_latest_state_equals_batch_dedupe(spark):
     assert want.exceptAll(got.select(*want.columns)).count() == 0
     assert got.filter(F.col("entity_id") == "e1").first().delay == 11
     assert got.filter(F.col("entity_id") == "e2").first().delay == 21
+
+
+def test_snapshots_bound_what_reading_the_state_costs(spark):
+    row_schema = "entity_id string, delay long, _ingested_at timestamp, _source_file string"
+    out = run_folder(spark, "stream")
+    src, state, ckpt = f"{out}/source", f"{out}/state", f"{out}/checkpoint"
+    for n in range(7):
+        at = dt.datetime(2026, 3, 2, 10 + n, tzinfo=UTC)
+        rows = [(f"e{i}", 10 * n + i, at, f"f{n}") for i in range(n, n + 4)]
+        spark.createDataFrame(rows, row_schema).coalesce(1).write.parquet(f"{src}/batch={n}")
+        if n in (2, 6):  # started twice
+            latest_state.start_latest_state(
+                spark, src, spark.read.parquet(src).schema, ["entity_id"], state, ckpt, max_files_per_trigger=1, period=2
+            ).awaitTermination()
+    got = latest_state.current_state(spark, state, ["entity_id"])
+    want = dedupe_latest(spark.read.parquet(src), ["entity_id"]).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    read = {part for file in got.inputFiles() for part in file.split("/") if part.startswith(("period=", "batch_id="))}
+    assert read == {"period=3", "batch_id=6"}
+
+
+def test_runs_at_the_same_time_get_versions_of_their_own(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    registry = ModelRegistry(spark, f"{run_folder(spark, 'registry')}/r")
+    with ThreadPoolExecutor(8) as pool:
+        versions = list(pool.map(lambda _: registry.claim_version(), range(8)))
+        list(pool.map(registry.set_alias, versions))
+    assert sorted(versions) == [str(n) for n in range(1, 9)]
+    assert registry.aliases().select("seq").distinct().count() == 8
