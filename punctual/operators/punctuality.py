@@ -41,14 +41,14 @@ def join_schedule(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     A left join on ``trip_id`` and ``stop_id``: updates without a timetable
     row (or with a null stop) keep one row with nulls. Both sides are large,
     so this is a shuffle join on the pair of keys, which spreads even the
-    busiest route over many tasks. The updates are read once.
+    busiest route over many tasks. A timetable stored in buckets of this pair
+    stays where it is. The updates are read once.
     """
     schedule = stop_times.filter(
         F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
     ).select(
         F.col("trip_id").alias("_jt"),
         F.col("stop_id").alias("_js"),
-        F.lit(True).alias("_jk"),
         "stop_sequence",
         F.col("arrival_time").alias("scheduled_arrival_time"),
     )
@@ -59,13 +59,14 @@ def join_schedule(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     salt = F.xxhash64(*[F.col(c) for c in updates.columns]).cast("string")
     left = updates.withColumns(
         {
-            "_jt": F.when(keyed, F.col("trip_id")).otherwise(salt),
-            "_js": F.when(keyed, F.col("stop_id")).otherwise(salt),
-            "_jk": keyed,
+            "_ut": F.when(keyed, F.col("trip_id")).otherwise(salt),
+            "_us": F.when(keyed, F.col("stop_id")).otherwise(salt),
+            "_uk": keyed,
         }
     )
     rest = [c for c in updates.columns if c not in ("trip_id", "stop_id")]
-    return left.join(schedule, ["_jt", "_js", "_jk"], "left").select(
+    match = (F.col("_ut") == F.col("_jt")) & (F.col("_us") == F.col("_js")) & F.col("_uk")
+    return left.join(schedule, match, "left").select(
         "trip_id", "stop_id", *rest, "stop_sequence", "scheduled_arrival_time"
     )
 

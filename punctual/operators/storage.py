@@ -8,6 +8,7 @@ written to fresh folders, and their catalog entries switched when all is stored.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -107,6 +108,35 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: set) ->
         staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={name}")
 
 
+def write_buckets(rows: DataFrame, folder: str, columns: list[str], buckets: int) -> None:
+    """Store ``rows`` in a fresh ``folder`` in ``buckets`` by ``columns``, for joins that leave them in place."""
+    table = _bucket_table(folder)
+    rows.repartition(buckets, *columns).write.bucketBy(buckets, *columns).sortBy(*columns).option(
+        "path", folder
+    ).saveAsTable(table)
+
+
+def read_buckets(spark: SparkSession, folder: str, columns: list[str], buckets: int) -> DataFrame:
+    """Rows that ``write_buckets`` has stored, also in an earlier session.
+
+    Spark keeps the layout of buckets in its catalog, so the folder gets an entry there.
+    """
+    table = _bucket_table(folder)
+    if not spark.catalog.tableExists(table):
+        fields = spark.read.parquet(folder).schema
+        listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        keys = ", ".join(f"`{c}`" for c in columns)
+        spark.sql(
+            f"CREATE TABLE {table} ({listed}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{folder}'"
+        )
+    return spark.table(table)
+
+
+def _bucket_table(folder: str) -> str:
+    return "default.buckets_" + hashlib.sha256(folder.encode()).hexdigest()[:16]
+
+
 PUBLISH_SCHEMA = StructType(
     [StructField("table_name", StringType()), StructField("row_count", LongType())]
 )

@@ -7,6 +7,8 @@ Below the lake's folder:
 * ``newest/<table>``: the newest row per key with its rule status, by ingestion day;
   the valid ones are silver, see :func:`silver_table`;
 * ``quarantine/<table>``: rejected rows, each once;
+* ``timetable/<time>-<buckets>``: the cleaned stop times as the fact joins them, in buckets by
+  trip and stop, so that only a changed timetable is shuffled; the last one counts;
 * ``gold/<table>``: fact, daily rollup and features, by service date;
 * ``refreshes``: the steps of each run, so that a run that broke off is completed by the next.
 """
@@ -26,9 +28,12 @@ from punctual.operators.dedupe import dedupe_latest
 from punctual.operators.quality import INVALID, VALID, label_rows
 from punctual.operators.storage import (
     null_safe_all,
+    paths_like,
     quarantine_append,
+    read_buckets,
     read_optional,
     replace_partitions,
+    write_buckets,
 )
 from punctual.plans.ingest import archive_of, ingest_feed_files, ingest_timetables
 from punctual.session import shared_folder, table_path
@@ -80,6 +85,25 @@ def gold_table(spark: SparkSession, lake: str, name: str) -> DataFrame | None:
     return _stored(spark, f"{lake}/gold/{name}", "service_date")
 
 
+def timetable(spark: SparkSession, lake: str) -> DataFrame | None:
+    """The cleaned stop times in buckets by trip and stop."""
+    stored = paths_like(spark, f"{lake}/timetable/*/_SUCCESS")
+    if not stored:
+        return None
+    name = max(path.split("/")[-2] for path in stored)
+    return read_buckets(spark, f"{lake}/timetable/{name}", ["trip_id", "stop_id"], int(name.rsplit("-", 1)[1]))
+
+
+def _store_timetable(spark: SparkSession, lake: str) -> None:
+    rows = silver_table(spark, lake, "stop_times")
+    if rows is not None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
+        write_buckets(
+            rows.select(*SHOWN["stop_times"]), f"{lake}/timetable/{now}-{buckets}", ["trip_id", "stop_id"], buckets
+        )
+
+
 def _log(spark: SparkSession, lake: str, clock: dt.datetime, step: str, days=(None,)) -> None:
     rows = [(clock, step, day) for day in days]
     spark.createDataFrame(rows, "clock timestamp, step string, day date").coalesce(1).write.mode(
@@ -152,7 +176,8 @@ def update_tables(
 ) -> None:
     """Bring silver, quarantine and gold in line with new bronze rows.
 
-    ``owed`` holds the service dates that a broken-off run still has to write.
+    ``owed`` holds the service dates that a broken-off run still has to write, and
+    whether it may have left the timetable behind.
     """
     shared_folder(spark)
     fact_days = set(owed.get("fact", ()))
@@ -174,16 +199,19 @@ def update_tables(
         replace_partitions(rows, f"{lake}/newest/{name}", DAY, days)
         rejected = changed.filter(F.col(STATUS) == INVALID).drop(STATUS, DAY)
         quarantine_append(spark, rejected, f"{lake}/quarantine/{name}")
+    changed_times = "stop_times" in merged and not merged["stop_times"][3].isEmpty()
+    if changed_times or owed.get("timetable") or timetable(spark, lake) is None:
+        _store_timetable(spark, lake)
     _update_gold(spark, lake, clock, fact_days, set(owed.get("features", ())))
 
 
 def _update_gold(
     spark: SparkSession, lake: str, clock: dt.datetime, fact_days: set, feature_days: set
 ) -> None:
-    silver = [silver_table(spark, lake, name) for name in ("realtime", "stop_times", "routes")]
-    if not (fact_days or feature_days) or any(table is None for table in silver):
+    realtime, routes = (silver_table(spark, lake, name) for name in ("realtime", "routes"))
+    stop_times = timetable(spark, lake)
+    if not (fact_days or feature_days) or any(table is None for table in (realtime, stop_times, routes)):
         return
-    realtime, stop_times, routes = silver
     stored = gold_table(spark, lake, FACT)
     before = {} if stored is None else _spans(stored.filter(_on_days("service_date", fact_days)))
     fact = punctuality.on_time_fact(
@@ -298,6 +326,7 @@ def refresh(
             if n := rows.count():
                 incoming[name], counts[name] = rows, n
     owed = {step: {r["day"] for r in open_rows if r["step"] == step} for step in ("fact", "features")}
+    owed["timetable"] = bool(open_rows)
     update_tables(spark, lake, incoming, clock, owed)
     for each in clocks:
         _log(spark, lake, each, "done")

@@ -87,6 +87,24 @@ def test_refresh_equals_rebuild_and_repeats_nothing(spark, store, tmp_path):
     assert spark.read.parquet(f"{store}/bronze/quarantine_archives").filter("member IS NULL").count() == 1
 
 
+def test_the_fact_leaves_the_stored_timetable_in_place(spark, store):
+    times = lake.timetable(spark, store)
+    want = lake.silver_table(spark, store, "stop_times").select(*times.columns)
+    assert _rows(times) == _rows(want)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        silver = [lake.silver_table(spark, store, name) for name in ("realtime", "routes")]
+        plans = []
+        for stop_times in (times, want):
+            fact = punctuality.on_time_fact(silver[0], stop_times, silver[1])
+            plans.append(fact._jdf.queryExecution().executedPlan().toString())
+        # Every "Exchange" of the timetable's rows hashes its columns, there called _jt and _js.
+        assert [plan.count("Exchange hashpartitioning(_jt") for plan in plans] == [0, 1]
+        assert [plan.count("Exchange hashpartitioning(_ut") for plan in plans] == [1, 1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_run_that_broke_off_is_completed_by_the_next(spark, store, tmp_path, monkeypatch):
     clock = CLOCK + dt.timedelta(days=1)
     # Made up for this test: the oldest trip updates arrive again, a day later.
