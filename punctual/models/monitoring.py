@@ -387,16 +387,16 @@ def retrain_on_drift(
     alias: str = CHAMPION_ALIAS,
     log_path: str | None = None,
     retrain: bool = True,
-) -> DataFrame | None:
+) -> DataFrame:
     """Check drift; on drift (and if ``retrain``) run champion / challenger.
 
     Returns the 11-column log row, appended to ``log_path`` when given, or
-    None without a champion (nothing is logged then).
+    no row without a champion (nothing is logged then).
     """
     spark = features.sparkSession
     champion = registry.champion(alias)
     if champion is None:
-        return None
+        return spark.createDataFrame([], DRIFT_LOG_SCHEMA)
     model = registry.load(champion.version)
     check_row = accuracy_drift(
         features, model, champion, as_of, window_days, threshold, checked_at

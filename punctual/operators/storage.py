@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from punctual.functions.clock import service_date
+from punctual.settings import INGESTED_AT
+
 
 def _hadoop(spark: SparkSession, path: str):
     """A path as Hadoop's type, and its file system."""
@@ -82,11 +85,13 @@ def append_evolving(df: DataFrame, path: str) -> None:
 def overwrite_snapshot(df: DataFrame, path: str) -> None:
     """Replace the rows and schema of a path table.
 
-    The new rows are computed and stored aside first, so a plan that fails leaves the
-    table as it was, and ``df`` may read the table itself. Readers that must never
-    find it half written need a named table, see :class:`Publication`.
+    Where there is a table already, the new rows are computed and stored aside first, so a
+    plan that fails leaves it as it was, and ``df`` may read the table itself. Readers that
+    must never find it half written need a named table, see :class:`Publication`.
     """
-    df.checkpoint().write.mode("overwrite").parquet(path)
+    if path_exists(df.sparkSession, path):
+        df = df.checkpoint()
+    df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: set) -> None:
@@ -218,31 +223,49 @@ def null_safe_all(left: DataFrame, right: DataFrame, columns: list[str]) -> Colu
     return cond
 
 
+#: Columns that a quarantine has beside those of its rows.
+ROW_HASH, ROW_DAY = "_row_hash", "_day"
+
+
 def quarantine_append(spark: SparkSession, rejected: DataFrame, path: str) -> int:
     """Append the rows of ``rejected`` not already in the quarantine at ``path``.
 
     Rows equal in every column, nulls equal, count as present, so a rerun
-    over the same bronze adds nothing. The new rows are staged in a
-    checkpoint before the append so the write never reads the files it adds.
+    over the same bronze adds nothing. Each row is stored with a 128-bit hash of its
+    values, by ingestion day (null for rows without ingestion time): a rerun reads the
+    hashes of its own days only. A column that is null does not count in the hash, so
+    tables may gain columns. The new rows are staged in a checkpoint before the
+    append so the write never reads the files it adds.
     Returns the number of rows appended; nothing is written when it is 0.
     """
-    existing = read_optional(spark, path)
-    fresh = rejected
-    if existing is not None:
-        # A column that only one side has is null on the other.
-        cols = list(dict.fromkeys([*rejected.columns, *existing.columns]))
-        rejected, present = (
-            t.unionByName(o.limit(0), allowMissingColumns=True).select(*cols)
-            for t, o in ((rejected, existing), (existing, rejected))
-        )
-        fresh = rejected.join(present, null_safe_all(rejected, present, cols), "left_anti")
-    fresh = fresh.dropDuplicates().checkpoint()
+    values = sorted(rejected.columns)
+    # A value is hashed with its column's name, so that it counts for that column only.
+    named = [F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(c), F.col(c))) for c in values]
+    day = service_date(INGESTED_AT) if INGESTED_AT in values else F.lit(None).cast("date")
+    fresh = rejected.withColumns(
+        {ROW_HASH: F.array(F.xxhash64(F.lit(0), *named), F.xxhash64(F.lit(1), *named)), ROW_DAY: day}
+    ).dropDuplicates([ROW_HASH])
+    if path_exists(spark, path):
+        fresh = fresh.checkpoint()
+        days = [r[0] for r in fresh.select(ROW_DAY).distinct().collect()]
+        here = F.col(ROW_DAY).isin([d for d in days if d is not None])
+        if None in days:
+            here = here | F.col(ROW_DAY).isNull()
+        # With its schema given, Spark opens no file of other days.
+        existing = spark.read.schema(f"{ROW_HASH} array<long>, {ROW_DAY} date").parquet(path)
+        fresh = fresh.join(existing.filter(here).select(ROW_HASH), ROW_HASH, "left_anti")
+    fresh = fresh.checkpoint()
     n = fresh.count()
     if n:
-        fresh.write.mode("append").parquet(path)
+        fresh.hint("rebalance", F.col(ROW_DAY)).write.partitionBy(ROW_DAY).mode("append").parquet(path)
     return n
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a quarantine as they were rejected."""
+    return read_path_table(spark, path).drop(ROW_HASH, ROW_DAY)
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, duplicates kept, missing columns null."""
     out = frames[0]

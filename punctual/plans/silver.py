@@ -14,7 +14,12 @@ from punctual.operators.cleaning import CleanResult, clean_counts, clean_table
 from punctual.operators.dedupe import dedupe_exact as dedupe_exact_rows
 from punctual.operators.dedupe import dedupe_latest as dedupe_latest_rows
 from punctual.operators import quality
-from punctual.operators.storage import overwrite_snapshot, quarantine_append, read_path_table
+from punctual.operators.storage import (
+    overwrite_snapshot,
+    quarantine_append,
+    read_path_table,
+    read_quarantine,
+)
 from punctual.plans.common import bronze, scratch, silver
 from punctual.settings import BRONZE_TABLES, RULES
 
@@ -263,7 +268,7 @@ def quarantine_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     vehicles = bronze(spark, tables_dir, "vehiclepos")
     for _ in range(2):
         clean_and_store(spark, vehicles, "vehiclepos", out)
-    return read_path_table(spark, f"{out}/quarantine/vehiclepos").select(
+    return read_quarantine(spark, f"{out}/quarantine/vehiclepos").select(
         "entity_id",
         "trip_id",
         "latitude",

@@ -92,6 +92,23 @@ def test_quarantine_takes_rows_with_a_new_column(spark):
     assert quarantine_append(spark, old, path) == 0
 
 
+def test_a_quarantine_compares_rows_of_the_same_days(spark):
+    path = f"{run_folder(spark, 'quarantine')}/t"
+    days = [dt.datetime(2026, 3, d, 12) for d in (2, 3)]
+    schema = "a string, b string, v double, _ingested_at timestamp"
+    rows = [("x", None, 1.0, days[0]), (None, "x", 1.0, days[0]), ("x", None, float("nan"), days[0]), ("x", None, 1.0, days[1]), ("x", None, 1.0, None)]
+    assert quarantine_append(spark, spark.createDataFrame(rows + rows[:2], schema), path) == 5
+    assert quarantine_append(spark, spark.createDataFrame(rows[3:], schema), path) == 0
+    # A damaged file of another day does no harm, since it is not read.
+    for base, _, names in os.walk(path):
+        for name in names:
+            if "_day=2026-03-03" in base and name.endswith(".parquet"):
+                with open(os.path.join(base, name), "r+b") as file:
+                    file.seek(4)
+                    file.write(b"\xff" * 200)
+    assert quarantine_append(spark, spark.createDataFrame([*rows[:3], ("y", None, 1.0, days[0])], schema), path) == 1
+
+
 def test_huge_clock_is_null(spark):
     df = spark.createDataFrame([("9999999999999999:00:00",), ("25:10:00",)], "t string")
     assert [r[0] for r in df.select(service_time_seconds("t")).collect()] == [None, 90600]
