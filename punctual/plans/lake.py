@@ -271,6 +271,22 @@ def _listed(spark: SparkSession, lake: str, landing: str) -> dt.datetime | None:
     return None if last is None else dt.datetime.fromtimestamp(last, dt.timezone.utc)
 
 
+def _ingested(spark: SparkSession, lake: str, name: str, clocks: list, since: dt.datetime | None) -> DataFrame | None:
+    """The bronze rows of a table with the ingestion times ``clocks``.
+
+    With ``since``, only files written after it are opened, whatever else the table holds.
+    """
+    path, newest = table_path(f"{lake}/bronze", name), _stored(spark, f"{lake}/newest/{name}", DAY)
+    if since is None or newest is None:
+        table = read_optional(spark, path)
+    else:
+        recent = spark.read.options(mergeSchema="true", timeZone="UTC", modifiedAfter=since.strftime("%Y-%m-%dT%H:%M:%S"))
+        # Columns that the new files lack are null, as in a read of the whole table.
+        known = newest.drop(DAY, STATUS, FAILED_RULES).limit(0)
+        table = recent.parquet(path).unionByName(known, allowMissingColumns=True)
+    return None if table is None else table.filter(F.col(INGESTED_AT).isin(clocks))
+
+
 def refresh(
     spark: SparkSession,
     landing: str,
@@ -292,10 +308,11 @@ def refresh(
     read again, and only those of their rows that bronze lacks are appended.
     """
     shared_folder(spark)
-    clock = clock or dt.datetime.now(dt.timezone.utc)
+    now = dt.datetime.now(dt.timezone.utc)
+    clock = clock or now
     bronze, ledger = f"{lake}/bronze", _ledger(spark, lake)
     last = _listed(spark, lake, landing) if look_back is not None else None
-    files = list_landing(spark, f"{landing}/gtfs", last and last - look_back, max(clock, dt.datetime.now(dt.timezone.utc)))
+    files = list_landing(spark, f"{landing}/gtfs", last and last - look_back, max(clock, now))
     fresh = ledger.unrecorded(files.select("path")).checkpoint()
     snapshots = fresh.filter(feed_of("path").isin(*FEED_TABLES))
     archives = fresh.filter(F.col("path").endswith(".zip") & ~F.coalesce(feed_of("path").isin(*FEED_TABLES), F.lit(False)))
@@ -313,18 +330,18 @@ def refresh(
         touched |= {r[0] for r in report.select("table_name").distinct().collect()}
         ledger.record(archives)
     if landed[0]:
-        ingest_feed_files(spark, with_content(snapshots), [], bronze, clock, broken)
-        touched |= {r[0] for r in snapshots.select(feed_of("path")).distinct().collect()}
+        report = ingest_feed_files(spark, with_content(snapshots), [], bronze, clock, broken)
+        touched |= {r[0] for r in report.filter("status = 'ok'").select("feed").distinct().collect()}
         ledger.record(snapshots)
 
     clocks = [clock, *{r["clock"] for r in open_rows}]
+    # An hour makes up for clocks that differ between machines.
+    since = None if open_rows else now - dt.timedelta(hours=1)
     incoming, counts = {}, {}
     for name in (n for n in BRONZE_TABLES if n in touched):
-        table = read_optional(spark, table_path(bronze, name))
-        if table is not None:
-            rows = table.filter(F.col(INGESTED_AT).isin(clocks))
-            if n := rows.count():
-                incoming[name], counts[name] = rows, n
+        rows = _ingested(spark, lake, name, clocks, since)
+        if rows is not None and (n := rows.count()):
+            incoming[name], counts[name] = rows, n
     owed = {step: {r["day"] for r in open_rows if r["step"] == step} for step in ("fact", "features")}
     owed["timetable"] = bool(open_rows)
     update_tables(spark, lake, incoming, clock, owed)
