@@ -25,7 +25,7 @@ THRESHOLD = 0.25
 ARTICLE_WEIGHT = 10
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "head script style noscript template svg iframe object canvas form button select textarea "
+    "head script style noscript template svg iframe object canvas button select textarea "
     "nav footer aside menu dialog annotation annotation-xml".split()
 )
 #: Words in a class, id or role that mark what stands around an article.
@@ -61,13 +61,15 @@ IMPLIED_ENDS = {
 }
 _LISTS = ("ul", "ol", "dl", "table", "body", "html", "article", "main")
 _ARTICLE = ("article", "main")
+#: Text itself rather than what holds it: of their classes, only whole names count.
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption dt dd".split())
 _SECTIONS = ("body", "section", "div", "td")
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|title|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]{0,4000}\"|'[^']{0,4000}'|[\"'])*?)(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)",
     re.S | re.I,
 )
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -75,10 +77,16 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？；：]")
 
 
-def _surrounds(attributes: str, in_article: bool) -> float:
-    """The share of the text below which an element is left out for its class, id or role; or 0."""
-    words = {word.lower() for value in _MARKS.findall(attributes) for word in _NAME.findall("".join(value))}
+def _surrounds(name: str, attributes: str, in_article: bool) -> float:
+    """The share of the text below which an element is left out for its class, id or role; or 0.
+
+    A form is left out whatever its class, but some pages are one form from top to bottom.
+    """
+    parts = str.split if name in _TEXT else _NAME.findall
+    words = {word.lower() for value in _MARKS.findall(attributes) for word in parts("".join(value))}
     found = words & SURROUNDINGS
+    if name == "form":
+        return NEARLY_ALL if found & REPLIES else MOST
     if not found or (found == {"header"} and (in_article or words & _HEADED)):
         return 0
     return NEARLY_ALL if found & REPLIES else MOST
@@ -87,8 +95,8 @@ def _surrounds(attributes: str, in_article: bool) -> float:
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: path, text and how many characters are links.
 
-    Text under skipped elements and surroundings is left out. An element whose
-    class marks a surrounding is kept if it holds an ``article`` or ``main`` element, or
+    Text under skipped elements and surroundings is left out. A form, or an element whose
+    class marks a surrounding, is kept if it holds an ``article`` or ``main`` element, or
     most of the text: that of these elements, or of a page without them.
     Unclosed and misplaced tags are read as browsers do in the common cases.
     """
@@ -157,7 +165,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             while least[inner]:
                 least[inner] = 0.0
                 inner = around[inner]
-        elif not out and name not in ("html", "body") and (share := _surrounds(found[4], in_article)):
+        elif not out and name not in ("html", "body") and (share := _surrounds(name, found[4], in_article)):
             around.append(mark)
             least.append(share)
             held.append(0)

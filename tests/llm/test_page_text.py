@@ -38,3 +38,22 @@ def test_headings_figures_formulas_and_link_lists_are_kept(tag):
     found = page_text.main_text(f"<body><{tag}>{inside}</{tag}></body>").split("\n\n")
     expected = ["Before the figure, some text.", "A caption.", "Here x=1 holds, as shown.", "One source", "The end, at last."]
     assert found == ["Title", *expected]
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_page_within_one_form_is_kept_but_other_forms_are_not(tag):
+    search = '<form class="search"><label>Find a page</label><input></form>'
+    page = f"<{tag}>{PROSE}</{tag}>"
+    assert page_text.main_text(f'<body><form id="aspnetForm" method="post"><div>{page}</div></form></body>') == TEXT
+    assert page_text.main_text(f"<body>{search}{page}</body>") == TEXT
+
+
+def test_text_keeps_classes_that_only_resemble_surroundings():
+    inside = '<h2 class="related-work">Earlier work</h2><p class="social-history">It began long ago, they say.</p>'
+    found = page_text.main_text(f'<body><article>{PROSE}{inside}<p class="ad">Buy, now.</p></article></body>')
+    assert found == f"{TEXT}\n\nEarlier work\n\nIt began long ago, they say."
+
+
+def test_attributes_of_any_length_are_no_text():
+    data = "a > b, " * 5000
+    assert page_text.main_text(f'<body><div data-x="{data}" data-y=\'{data}\'>{PROSE}</div></body>') == TEXT
