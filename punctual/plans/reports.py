@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.operators import reports, service
+from punctual.operators import reports, running, service
 from punctual.plans.common import bronze, silver
 from punctual.plans.gold import fact
 from punctual.settings import RULES
@@ -58,3 +58,13 @@ def arrival_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFra
 def timetable_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each scheduled stop with its period of validity."""
     return service.timetable_history(bronze(spark, tables_dir, "stop_times"))
+
+
+def section_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed against scheduled running times between neighbouring stops."""
+    return running.section_running_times(silver(spark, tables_dir, "realtime"))
+
+
+def reactionary_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lateness that vehicles carry from one trip into the next, per route."""
+    return running.reactionary_delay(bronze(spark, tables_dir, "trips"), silver(spark, tables_dir, "realtime"))

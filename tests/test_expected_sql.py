@@ -67,6 +67,8 @@ JOBS = {
     "route_headway_regularity": reports.route_headway_regularity,
     "arrival_prediction_accuracy": reports.arrival_prediction_accuracy,
     "timetable_history": reports.timetable_history,
+    "section_running_times": reports.section_running_times,
+    "reactionary_delay": reports.reactionary_delay,
     "feature_drift": models.feature_drift,
 }
 
