@@ -12,7 +12,7 @@ _EVENT = "struct<time:string, delay:int>"
 CALLS_SCHEMA = f"array<struct<stopId:string, arrival:{_EVENT}, departure:{_EVENT}>>"
 
 
-def _calls() -> Column:
+def stop_calls() -> Column:
     """The stop updates in order, each with ``stop``, and ``came`` and ``left`` where time and delay are known."""
 
     def event(e: Column) -> Column:
@@ -34,7 +34,7 @@ def section_running_times(realtime: DataFrame) -> DataFrame:
     stop. ``p90_observed_sec`` is the smallest time that nine in ten runs do not exceed. Runs are
     first counted per observed second, so a busy section never lies in one task.
     """
-    calls = realtime.select("route_id", "trip_timestamp", _calls().alias("calls")).filter(F.size("calls") > 1)
+    calls = realtime.select("route_id", "trip_timestamp", stop_calls().alias("calls")).filter(F.size("calls") > 1)
     next_calls = F.slice("calls", F.lit(2), F.size("calls") - 1)
     pairs = calls.select(
         "route_id", "trip_timestamp", F.explode(F.zip_with("calls", next_calls, lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("p")
@@ -74,7 +74,7 @@ def reactionary_delay(trips: DataFrame, realtime: DataFrame, threshold: int = ON
     """
     newest = dedupe_latest(trips.filter(F.col("trip_id").isNotNull()), RULES["trips"].key)
     newest = newest.select("trip_id", "route_id", "service_id", "block_id").dropna()
-    calls = dedupe_latest(realtime, ["trip_id"]).select("trip_id", _calls().alias("calls"))
+    calls = dedupe_latest(realtime, ["trip_id"]).select("trip_id", stop_calls().alias("calls"))
     starts = F.filter("calls", lambda c: c["left"].isNotNull())
     arrivals = F.filter("calls", lambda c: c["came"].isNotNull())
     ends = calls.select(

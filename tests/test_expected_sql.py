@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from punctual.oracle import EXPECTED_SQL
-from punctual.plans import gold, ingest, models, reports, silver, storage
+from punctual.plans import arrivals, gold, ingest, models, reports, silver, storage
 from punctual.models import monitoring
 from tests.conftest import data_dir
 
@@ -67,6 +67,7 @@ JOBS = {
     "route_headway_regularity": reports.route_headway_regularity,
     "arrival_prediction_accuracy": reports.arrival_prediction_accuracy,
     "timetable_history": reports.timetable_history,
+    "arrival_history": arrivals.arrival_history,
     "section_running_times": reports.section_running_times,
     "reactionary_delay": reports.reactionary_delay,
     "feature_drift": models.feature_drift,
