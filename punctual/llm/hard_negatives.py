@@ -95,7 +95,7 @@ def _answer(lists: SortedLists, anchors: pa.RecordBatch, same_label: bool, k: in
                 yield anchor, positive["id"], positive["score"], i, score
 
 
-def _search(candidates: DataFrame, anchors: DataFrame, same_label: bool, k: int, window: tuple[int, int] = (0, 0)) -> DataFrame:
+def _search(candidates: DataFrame, anchors: DataFrame, folder: str, same_label: bool, k: int, window: tuple[int, int] = (0, 0)) -> DataFrame:
     """Each anchor's ``k`` best rows of every block, of its own label or of all others.
 
     A task sees the candidates of a block first and then its anchors one batch at a time.
@@ -104,7 +104,9 @@ def _search(candidates: DataFrame, anchors: DataFrame, same_label: bool, k: int,
     # A frequent label fills many blocks; so do many anchors of one label.
     blocks = candidates.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     parts = anchors.groupBy(*keys).agg(F.ceil(F.count("*") / ANCHORS).alias("parts"))
-    met = blocks.join(parts, keys)
+    # Stored, so that Spark knows how small it is and does not deal all rows of a length to one task.
+    blocks.join(parts, keys).coalesce(1).write.parquet(folder)
+    met = candidates.sparkSession.read.parquet(folder)
     row = F.xxhash64("vec_id", "vector")
 
     def every(n: str) -> F.Column:
@@ -171,11 +173,11 @@ def hard_negatives(
     vectors = spark.read.parquet(f"{folder}/vectors")
     pair = F.struct(F.col("vec_id").alias("id"), "score")
     none = F.lit(None).cast("array<struct<id: bigint, score: bigint>>")
-    near = _first(_search(vectors, anchors.withColumn("positives", none), True, positives), ["anchor"], positives)
+    near = _first(_search(vectors, anchors.withColumn("positives", none), f"{folder}/near", True, positives), ["anchor"], positives)
     near = near.groupBy("anchor").agg(F.sort_array(F.collect_list(pair)).alias("positives"))
     anchors.join(near, "anchor").write.parquet(f"{folder}/anchors")  # at most a few positives each
     anchors = spark.read.parquet(f"{folder}/anchors")
-    found = _first(_search(vectors, anchors, False, negatives, window), ["anchor", "positive_id", "positive_score"], negatives)
+    found = _first(_search(vectors, anchors, f"{folder}/far", False, negatives, window), ["anchor", "positive_id", "positive_score"], negatives)
     return found.join(anchors.select("anchor", F.col("vec_id").alias("anchor_id")), "anchor").select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
     )
