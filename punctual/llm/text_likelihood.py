@@ -24,10 +24,10 @@ from punctual.llm.chunks import chunked
 from punctual.llm.words import mix, slices, text_bytes, word_bounds, word_hashes
 from punctual.session import read_table, run_folder, ship_package
 
-#: Bytes of a word that the lattice holds at once; a longer one is read in such parts.
+#: Words of up to so many bytes share lattices; longer ones are read on their own, see ``PieceLattice``.
 LONGEST = 128
-#: Longest piece, in bytes.
-PIECE_BYTES = 16
+#: Positions of longer words whose pieces are looked up at once, and those between two rescalings.
+AHEAD, RESCALED = 4096, 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LN10 = math.log(10)
 
@@ -46,7 +46,7 @@ def subword_pieces(path: str) -> list[bytes]:
         if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
     )
     found |= dict.fromkeys(bytes([b]) for b in range(256))
-    return [p for p in found if 0 < len(p) <= PIECE_BYTES]
+    return [p for p in found if p]
 
 
 class PieceLattice:
@@ -54,6 +54,8 @@ class PieceLattice:
 
     ``weights`` holds the natural logs of the pieces' probabilities, a column for
     each language, and ``stop`` those of a word's end; together they sum to one.
+    A word of any length is summed over whole. Only ``expected_counts``, which the
+    weights are learned from, reads words over ``LONGEST`` bytes in parts of that length.
     """
 
     def __init__(self, pieces: list[bytes], weights: np.ndarray, stop: np.ndarray):
@@ -66,6 +68,7 @@ class PieceLattice:
         order = np.argsort(keys)
         self.keys, self.index, self.stop = keys[order], order, stop
         self.weights = weights[order]
+        self.longest = max(map(len, pieces))
         # Most pieces are found by their slot; a few share one and are searched for.
         self.slots = np.full(1 << 20, -1, np.int32)
         self.slots[self._slot(self.keys)] = np.arange(len(self.keys))
@@ -74,27 +77,30 @@ class PieceLattice:
     def _slot(keys: np.ndarray) -> np.ndarray:
         return (mix(keys) >> np.uint64(44)).astype(np.int64)
 
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key's piece, or -1."""
+        at = self.slots[self._slot(keys)]
+        other = np.flatnonzero((at >= 0) & (self.keys[at] != keys))
+        at[other] = np.minimum(np.searchsorted(self.keys, keys[other]), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
     def _arcs(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Start, end, words and pieces of all arcs, by start. Words are rows of ``letters``."""
         width = letters.shape[1]
         for start in range(width):
             rows = np.flatnonzero(lengths > start)
             key = np.zeros(len(rows), np.uint64)
-            for end in range(start + 1, min(start + PIECE_BYTES, width) + 1):
+            for end in range(start + 1, min(start + self.longest, width) + 1):
                 inside = lengths[rows] >= end
                 if not inside.all():
                     rows, key = rows[inside], key[inside]
                 if not len(rows):
                     break
                 key = key * _STEP + letters[rows, end - 1] + np.uint64(1)
-                at = self.slots[self._slot(key)]
+                at = self._find(key)
                 hit = np.flatnonzero(at >= 0)
-                at, wanted = at[hit], key[hit]
-                other = np.flatnonzero(self.keys[at] != wanted)
-                at[other] = np.minimum(np.searchsorted(self.keys, wanted[other]), len(self.keys) - 1)
-                true = self.keys[at] == wanted
-                if true.any():
-                    yield start, end, rows[hit[true]], at[true]
+                if len(hit):
+                    yield start, end, rows[hit], at[hit]
 
     def _blocks(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Parts of words of like length as rows of letters, with the word each belongs to."""
@@ -116,11 +122,52 @@ class PieceLattice:
     def log_probability(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability by language, all its segmentations together."""
         total = np.tile(self.stop, (len(starts), 1))
-        for word, letters, size in self._blocks(data, starts, lengths):
+        short = np.flatnonzero(lengths <= LONGEST)
+        for word, letters, size in self._blocks(data, starts[short], lengths[short]):
             arcs = self._arcs(letters, size)
-            np.add.at(total, word, self._forward(arcs, size)[np.arange(len(size)), size])
+            total[short[word]] += self._forward(arcs, size)[np.arange(len(size)), size]
+        # Words of like length advance together.
+        long = np.flatnonzero(lengths > LONGEST)
+        long = long[np.argsort(lengths[long], kind="stable")]
+        for some in np.split(long, np.flatnonzero(np.diff(np.log2(lengths[long]).astype(int))) + 1):
+            for rows in np.array_split(some, -(-len(some) // 64)) if len(some) else ():
+                total[rows] += self._forward_long(data, starts[rows], lengths[rows])
         return total
 
+    def _forward_long(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The forward recursion along long words, in memory that doesn't grow with their length.
+
+        Each position hands its sum on to the ends of the pieces that begin there. Sums are
+        kept as plain numbers and rescaled every few positions.
+        """
+        n, reach, languages = len(starts), self.longest, len(self.stop)
+        weights = np.vstack([np.exp(self.weights), np.zeros(languages)])  # the last row stands for no piece
+        out, scale = np.empty((n, languages)), np.zeros((n, languages))
+        step = max(RESCALED, AHEAD // n)
+        sums = np.zeros((n, step + reach + 1, languages))
+        sums[:, 0] = 1
+        for begin in range(0, int(lengths.max()) + 1, step):
+            at = begin + np.arange(step + reach)
+            letters = data[np.minimum(starts[:, None] + at, len(data) - 1)].astype(np.uint64) + np.uint64(1)
+            key, pieces = np.zeros((n, step), np.uint64), np.empty((n, step, reach), np.int64)
+            for k in range(reach):
+                key = key * _STEP + letters[:, k : k + step]
+                pieces[:, :, k] = self._find(key.ravel()).reshape(n, step)
+            pieces[at[:step, None] + np.arange(1, reach + 1) > lengths[:, None, None]] = -1
+            for k in range(step):
+                if k % RESCALED == 0:
+                    most = sums[:, k : k + reach + 1].max(axis=1)
+                    most[most == 0] = 1
+                    sums[:, k : k + reach + 1] /= most[:, None]
+                    scale += np.log(most)
+                for row in np.flatnonzero(lengths == begin + k):
+                    with np.errstate(divide="ignore"):
+                        out[row] = np.log(sums[row, k]) + scale[row]
+                sums[:, k + 1 : k + reach + 1] += sums[:, k, None] * weights[pieces[:, k]]
+            sums[:, : reach + 1] = sums[:, step:].copy()
+            sums[:, reach + 1 :] = 0
+        return out
+
     def _forward(self, arcs: Iterable[tuple], size: np.ndarray) -> np.ndarray:
         reached = np.full((len(size), size.max() + 1, len(self.stop)), -np.inf)
         reached[:, 0] = 0
