@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from punctual.llm.words import slices
 from punctual.session import read_table, ship_package
 
-#: Share of the page's mean figure that a path must reach.
+#: Share of the page's mean figure that a path must reach, and of the longest
+#: article's text that further articles must have; shorter ones are teasers.
 THRESHOLD = 0.25
 ARTICLE_WEIGHT = 10
 #: Elements that never hold article text.
@@ -92,26 +93,29 @@ def _surrounds(name: str, attributes: str, in_article: bool) -> float:
     return NEARLY_ALL if found & REPLIES else MOST
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Blocks of text in page order: path, text and how many characters are links.
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int, int]]:
+    """Blocks of text in page order: path, text, how many characters are links, and the article.
+
+    The outermost ``article`` elements are numbered from 1; text outside them has 0.
 
     Text under skipped elements and surroundings is left out. A form, or an element whose
     class marks a surrounding, is kept if it holds an ``article`` or ``main`` element, or
     most of the text: that of these elements, or of a page without them.
     Unclosed and misplaced tags are read as browsers do in the common cases.
     """
-    found_blocks: list[tuple[tuple[str, ...], list[tuple[str, int, bool]]]] = []
+    found_blocks: list[tuple[tuple[str, ...], list[tuple[str, int, bool]], int]] = []
     # Names, whether their text is left out, and the innermost marked element.
     open_tags: list[tuple[str, bool, int]] = []
     parts: list[tuple[str, int, bool]] = []
     # Marked elements: the one around each, the share of text that keeps it, its text. The first is the page.
     around, least, held = [0], [0.0], [0]
     inside = [False]  # whether they lie in an article
-    has_article = False
+    has_article, n_articles = False, 0
 
     def flush() -> None:
         if parts:
-            found_blocks.append((tuple(n for n, *_ in open_tags if n not in INLINE), parts.copy()))
+            path = tuple(n for n, *_ in open_tags if n not in INLINE)
+            found_blocks.append((path, parts.copy(), n_articles if "article" in path else 0))
             parts.clear()
 
     def close(k: int) -> None:
@@ -171,6 +175,7 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             held.append(0)
             inside.append(in_article)
             mark = len(held) - 1
+        n_articles += name == "article" and not any(n == "article" for n, *_ in open_tags)
         open_tags.append((name, out, mark))
     add(html[at:])
     flush()
@@ -179,17 +184,17 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         held[around[k]] += held[k]
     whole = held[0]
     if has_article:
-        whole = sum(len(t) for path, pieces in found_blocks if any(n in _ARTICLE for n in path) for t, *_ in pieces if not t.isspace())
+        whole = sum(len(t) for path, pieces, _ in found_blocks if any(n in _ARTICLE for n in path) for t, *_ in pieces if not t.isspace())
     kept = [True]
     for k in range(1, len(held)):
         most = held[k] >= least[k] * whole and (inside[k] or not has_article)
         kept.append(kept[around[k]] and (most or not least[k]))
     blocks = []
-    for path, pieces in found_blocks:
+    for path, pieces, article in found_blocks:
         pieces = [(text, link) for text, mark, link in pieces if kept[mark]]
         text = " ".join(entities.unescape("".join(t for t, _ in pieces)).split())
         if text:
-            blocks.append((path, text, sum(len(t) for t, link in pieces if link)))
+            blocks.append((path, text, sum(len(t) for t, link in pieces if link), article))
     return blocks
 
 
@@ -201,6 +206,23 @@ def _container(path: tuple[str, ...]) -> tuple[str, ...]:
     return path[: max((k + 1 for k, name in enumerate(path) if name in _SECTIONS), default=0)]
 
 
+def _without_teasers(blocks: list[tuple]) -> list[tuple[tuple[str, ...], str, int]]:
+    """Leave out articles that are short beside the longest, or beside the text around them in ``main``."""
+    held: dict[int, int] = defaultdict(int)
+    for path, text, linked, article in blocks:
+        if article or "main" in path:
+            held[article] += max(0, len(text) - linked)
+    least = THRESHOLD * max(held.values(), default=0)
+    return [block for *block, article in blocks if not article or held[article] >= least]
+
+
+def _belongs(container: tuple[str, ...], content: set[tuple[str, ...]]) -> bool:
+    """Whether a container is content or a ``section`` of one that is."""
+    while container not in content and container and container[-1] == "section":
+        container = container[:-1]
+    return container in content
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, with an empty line between them.
 
@@ -208,11 +230,12 @@ def main_text(html: str | None) -> str:
     punctuation marks per block. The figures of neighbouring blocks are averaged,
     and those in an ``article`` or ``main`` element count ``ARTICLE_WEIGHT`` times. A
     path that reaches ``THRESHOLD`` of the page's mean brings in the other paths of
-    its container, such as headings. Paths that hold links alone come in only within
-    an ``article`` or ``main`` element or between other text of the container. Null and
+    its container, such as headings, and the container's ``section`` elements. Paths that hold links alone come in only within
+    an ``article`` or ``main`` element or between other text of the container. Of
+    several articles, those much shorter than the longest are teasers and stay out. Null and
     empty pages, and pages without text, give an empty string.
     """
-    blocks = text_blocks(html or "")
+    blocks = _without_teasers(text_blocks(html or ""))
     length, marks, number = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text, linked in blocks:
         length[path] += max(0, len(text) - linked)
@@ -237,7 +260,7 @@ def main_text(html: str | None) -> str:
         if length[path]:
             begun.add(container)
         within = any(n in _ARTICLE for n in path) or (container in begun and i < last[container])
-        if container in content and (length[path] or within):
+        if _belongs(container, content) and (length[path] or within):
             texts.append(text)
     return "\n\n".join(texts)
 

@@ -57,3 +57,23 @@ def test_text_keeps_classes_that_only_resemble_surroundings():
 def test_attributes_of_any_length_are_no_text():
     data = "a > b, " * 5000
     assert page_text.main_text(f'<body><div data-x="{data}" data-y=\'{data}\'>{PROSE}</div></body>') == TEXT
+
+
+@pytest.mark.parametrize("around", ["<body>{}</body>", "<body><main>{}</main></body>", "<body><div><main><div>{}</div></main></div></body>"])
+def test_teasers_in_further_articles_stay_out(around):
+    long = PROSE + "<p>And so it goes on, with more to say.</p>" * 6
+    teaser = '<article class="card"><h3><a href=/x>Another story</a></h3><p>It starts here.</p></article>'
+    expected = TEXT + "\n\nAnd so it goes on, with more to say." * 6
+    assert page_text.main_text(around.format(f"<article>{long}</article>{teaser * 3}")) == expected
+    assert page_text.main_text(around.format(f"{teaser}<article>{long}</article>")) == expected
+
+
+def test_articles_of_like_length_are_all_kept():
+    assert page_text.main_text(f"<body><article>{PROSE}</article><article>{PROSE}</article></body>") == f"{TEXT}\n\n{TEXT}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_short_last_section_is_kept(tag):
+    long = PROSE + "<p>And so it goes on, with more to say, and then some.</p>" * 6
+    page = f"<body><{tag}>{long}<section><h2>Note</h2><p>Ends</p></section></{tag}></body>"
+    assert page_text.main_text(page).endswith("then some.\n\nNote\n\nEnds")
