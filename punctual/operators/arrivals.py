@@ -18,15 +18,18 @@ from punctual.settings import RULES
 VISIT = ["trip_id", "stop_id", "scheduled_at"]
 
 
-def last_reports(realtime: DataFrame) -> DataFrame:
-    """The last thing that trip updates say of each visit: ``VISIT`` and the struct ``last``."""
+def last_reports(realtime: DataFrame, event: str = "came") -> DataFrame:
+    """The last thing that trip updates say of each visit: ``VISIT`` and the struct ``last``.
+
+    With the event ``left`` both times are those of the departure.
+    """
     calls = realtime.select("trip_id", "route_id", "vehicle_id", "trip_timestamp", F.explode(stop_calls()).alias("call"))
     return latest(
-        calls.filter("call.stop IS NOT NULL AND call.came IS NOT NULL").select(
+        calls.filter(f"call.stop IS NOT NULL AND call.{event} IS NOT NULL").select(
             "trip_id",
             F.col("call.stop").alias("stop_id"),
-            F.col("call.came.due").alias("scheduled_at"),
-            F.struct("trip_timestamp", F.col("call.came.at").alias("arrived_at"), "route_id", "vehicle_id").alias("last"),
+            F.col(f"call.{event}.due").alias("scheduled_at"),
+            F.struct("trip_timestamp", F.col(f"call.{event}.at").alias("arrived_at"), "route_id", "vehicle_id").alias("last"),
         )
     )
 

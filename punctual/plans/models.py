@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from punctual.models import monitoring
+from punctual.models.backtest import backtest
 from punctual.models.registry import ModelRegistry
 from punctual.models.training import (
     NotEnoughRows,
@@ -24,7 +25,7 @@ from punctual.models.training import (
 from punctual.operators.features import training_rows
 from punctual.operators.storage import overwrite_snapshot, publish_table, read_path_table
 from punctual.plans.common import scratch
-from punctual.plans.gold import feature_rows, stored_features, utc
+from punctual.plans.gold import feature_rows, stored_fact, stored_features, utc
 
 AS_OF = "2026-03-30"
 CLOCK = "2026-03-30 18:00:00"
@@ -62,6 +63,11 @@ def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.calibration_table(scored)
 
 
+def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly accuracy of the forest with trailing figures over 3 hours and over a week."""
+    return backtest(stored_fact(spark, tables_dir), lookbacks=(3, 168))
+
+
 def model_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train once and return the runs table: one row for the recorded run."""
     registry, _ = registry_for(spark, "model_runs")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctual.operators import reports, running, service
+from punctual.operators import connections, reports, running, service
 from punctual.plans.common import bronze, silver
 from punctual.plans.gold import fact
 from punctual.settings import RULES
@@ -68,3 +68,8 @@ def section_running_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reactionary_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lateness that vehicles carry from one trip into the next, per route."""
     return running.reactionary_delay(bronze(spark, tables_dir, "trips"), silver(spark, tables_dir, "realtime"))
+
+
+def connection_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many planned changes between trains held, per station and pair of routes."""
+    return connections.connection_reliability(bronze(spark, tables_dir, "realtime"), bronze(spark, tables_dir, "stops"))

@@ -70,6 +70,7 @@ JOBS = {
     "arrival_history": arrivals.arrival_history,
     "section_running_times": reports.section_running_times,
     "reactionary_delay": reports.reactionary_delay,
+    "connection_reliability": reports.connection_reliability,
     "feature_drift": models.feature_drift,
 }
 
