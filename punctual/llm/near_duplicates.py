@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.graph import connected_components
@@ -23,7 +23,7 @@ from punctual.session import read_table, run_folder, ship_package
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-#: Shingles compared in one task; larger groups of candidates are cut into pairs of blocks.
+#: Shingles compared in one task; larger groups of candidates are compared band by band.
 BLOCK_SHINGLES = 1_500_000
 #: An estimate this far below the threshold rules a pair out: five standard deviations or more.
 MARGIN = 0.2
@@ -83,7 +83,7 @@ def _as_lists(rows: list[np.ndarray], kind) -> pa.Array:
 
 
 def sketches(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``node`` (hash of its set) and band keys."""
+    """Per document: ``doc_id``, ``row`` (hash of id and text), ``n_shingles``, ``node`` (hash of its set), band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, shingle):
@@ -91,35 +91,36 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
+                    part.column("row"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     _as_lists(bands, pa.int64()),
                 ],
-                ["doc_id", "n_shingles", "node", "bands"],
+                ["doc_id", "row", "n_shingles", "node", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, bands array<long>"
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(
+        run, "doc_id long, row long, n_shingles long, node long, bands array<long>"
     )
 
 
 def _candidate_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """The full shingle set of each document as bytes, beside its group and cells."""
+    """The full shingle set of each document as bytes, beside its group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for part, sets in _sets(batches, shingle):
-            # Documents that share an id were found together; only this set was asked for.
-            asked = part.column("node").to_pylist()
-            own = [i for i, s in enumerate(sets) if len(s) and _set_key(s) == asked[i]]
-            rest = part.select(["node", "candidates", "block", "blocks"]).take(pa.array(own, pa.int64()))
+            # Repeated rows were all found; one of them will do.
+            own = []
+            for i, node in enumerate(part.column("node").to_pylist()):
+                if node not in sent and len(sets[i]) and _set_key(sets[i]) == node:
+                    sent.add(node)
+                    own.append(i)
+            rest = part.select(["node", "candidates"]).take(pa.array(own, pa.int64()))
             shingles = pa.array([sets[i].tobytes() for i in own], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*rest.columns, shingles], ["node", "candidates", "block", "blocks", "shingles"]
-            )
+            yield pa.RecordBatch.from_arrays([*rest.columns, shingles], ["node", "candidates", "shingles"])
 
-    return docs.mapInArrow(
-        run, "node long, candidates long, block long, blocks long, shingles binary"
-    )
+    return docs.select("node", "candidates", "text").mapInArrow(run, "node long, candidates long, shingles binary")
 
 
 def _links_in_cell(percent: int):
@@ -163,6 +164,69 @@ def _links_in_cell(percent: int):
     return run
 
 
+def _n_blocks(shingles) -> Column:
+    return F.ceil(shingles / BLOCK_SHINGLES)
+
+
+def _block(n_blocks) -> Column:
+    """The block of a document among ``n_blocks``."""
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
+
+def _large_group_links(keys: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links that connect whatever is connected in groups beyond one task.
+
+    ``keys`` has a row for each document and band (``node``, ``n``, ``band``), ``sets``
+    the documents' shingles. First, documents are compared with the smallest of each
+    of their bands, which joins most copies at a cost that grows with their number.
+    Then only bands that still hold several components are compared, and there the
+    largest component only with the others, never with itself.
+    """
+    spark = keys.sparkSession
+    firsts = keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    tied = keys.join(firsts, "band").where("node != first").select("first", "node", "n").distinct()
+    sizes = tied.groupBy("first").agg(_n_blocks(F.sum("n")).alias("blocks"))
+    cells = (
+        tied.join(sizes, "first")
+        .select("first", _block(F.col("blocks")).alias("block"), "node")
+        .union(sizes.select("first", F.explode(F.expr("sequence(0, blocks - 1)")), "first"))
+    )
+    cells.join(sets, "node").groupBy("first", "block").applyInArrow(
+        _links_in_cell(percent), "u long, v long"
+    ).write.parquet(f"{folder}/tied")
+    near_first = spark.read.parquet(f"{folder}/tied")
+
+    joined = keys.join(connected_components(near_first), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    open_bands = (
+        joined.groupBy("band", "component")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("band")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("components"))
+        .where("components > 1")
+        .select(
+            "band",
+            F.col("main.component").alias("main"),
+            _n_blocks(F.col("n") - F.col("main.n")).alias("others"),
+            _n_blocks(F.col("main.n")).alias("mains"),
+        )
+    )
+    # Blocks of the other components come first; a block of the largest meets only those.
+    is_main = F.col("component") == F.col("main")
+    block = F.when(is_main, F.col("others") + _block(F.col("mains"))).otherwise(_block(F.col("others")))
+    last = F.when(is_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
+    cells = (
+        joined.join(open_bands, "band")
+        .select("band", "node", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node")
+    )
+    rest = cells.join(sets, "node").groupBy("band", "low", "high").applyInArrow(
+        _links_in_cell(percent), "u long, v long"
+    )
+    return near_first.union(rest)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate component of every document.
 
@@ -182,8 +246,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     Documents with equal sets meet in one grouped minimum and are compared once.
     In a band, each document is tied to the smallest with its key, which yields
-    one row per document and band however large the group. The connected
-    candidates are then compared with each other in cells of bounded size.
+    one row per document and band however large the group. Connected candidates
+    are then compared with each other, in one task where they fit, else band by band
+    in cells of bounded size.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -192,7 +257,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     drawn = spark.read.parquet(f"{folder}/sketches")
 
     texts = drawn.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
     )
     keys = texts.select("node", F.explode("bands").alias("band"))
     firsts = keys.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -200,30 +265,29 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     connected_components(tied).write.parquet(f"{folder}/candidates")
     groups = spark.read.parquet(f"{folder}/candidates")
 
-    members = groups.join(texts.select("node", "first_id", "n"), "node")
-    weights = members.groupBy("component").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")
-    )
-    chosen = members.join(weights, "component").select(
-        "node",
-        F.col("first_id").alias("doc_id"),
-        F.col("component").alias("candidates"),
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        "blocks",
-    )
-    # A document is found again by its id; the set's hash tells it from others with that id.
-    found = docs.select("doc_id", "text").join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]))
-    sets = _candidate_sets(found.select("node", "candidates", "block", "blocks", "text"), shingle)
-    cells = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "candidates",
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "node",
-        "shingles",
-    )
-    links = cells.groupBy("candidates", "low", "high").applyInArrow(
+    members = groups.join(texts.select("node", "row", "n"), "node")
+    sizes = members.groupBy("component").agg(F.sum("n").alias("total"))
+    members.join(sizes, "component").select(
+        "node", "row", "n", F.col("component").alias("candidates"), (F.col("total") > BLOCK_SHINGLES).alias("large")
+    ).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    def sets(chosen: DataFrame) -> DataFrame:
+        found = docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row")
+        return _candidate_sets(found, shingle)
+
+    links = sets(members.where("not large")).groupBy("candidates").applyInArrow(
         _links_in_cell(percent), "u long, v long"
     )
+    large = members.where("large")
+    if not large.isEmpty():
+        sets(large).select("node", "shingles").write.parquet(f"{folder}/sets")
+        keys.join(large.select("node", "n"), "node").write.parquet(f"{folder}/keys")
+        links = links.union(
+            _large_group_links(
+                spark.read.parquet(f"{folder}/keys"), spark.read.parquet(f"{folder}/sets"), percent, folder
+            )
+        )
     linked = connected_components(links)
 
     classes = texts.select("node", "first_id").join(linked, "node", "left").withColumn(

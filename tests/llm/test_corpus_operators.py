@@ -79,8 +79,11 @@ def test_connected_components(spark):
     assert found == {**{i: 0 for i in [*range(41), 100]}, 60: 60, 61: 60, 80: 80}
 
 
-@pytest.mark.parametrize("length", [2, 5])
-def test_near_duplicates_equal_brute_force(docs, length):
+@pytest.mark.parametrize("length, task_shingles", [(2, None), (5, None), (2, 300), (5, 1000)])
+def test_near_duplicates_equal_brute_force(docs, monkeypatch, length, task_shingles):
+    if task_shingles:
+        # Groups of candidates are then too large for one task.
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", task_shingles)
     rows, sets = _texts(), []
     for _, text in rows:
         w = (text or "").encode().lower().split()
