@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ def _record(page_id, url, html, digest, refers_to, date: str) -> bytes:
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _record_id(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url or "", safe="!#$%&'()*+,/:;=?@[]~"),
+        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda c: quote(c[0]), url or ""),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
     }
     if refers_to is None:
@@ -66,7 +67,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Of pages with equal payloads of ``LEAST_REVISIT_BYTES`` or more, the one with
     the largest page_id is stored and the others refer to it. A null html is an
     empty payload; a page without an id refers to an equal one that has an id, and is
-    stored if there is none. Returns the archives written: ``path``, ``n_records``.
+    stored if there is none. White space and control characters in a url are percent-encoded,
+    anything else stays as it is. Returns the archives written: ``path``, ``n_records``.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -78,7 +80,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ).where("n > 1").select("digest", "stored").write.parquet(f"{folder}/equal")
     equal = spark.read.parquet(f"{folder}/equal")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
-    joined = pages.join(equal, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    # Pages too short to be in that table, such as all empty ones, don't gather under one digest.
+    key = F.when(F.octet_length(html) >= LEAST_REVISIT_BYTES, F.col("digest")).otherwise(
+        F.xxhash64("page_id", "url").cast("string")
+    )
+    equal = equal.withColumnRenamed("digest", "key")
+    joined = pages.withColumn("key", key).join(equal, "key", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

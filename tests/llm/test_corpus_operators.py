@@ -225,7 +225,7 @@ def test_vectors_equal_brute_force(spark):
 
 def test_web_archives_round_trip(spark):
     long = "<p>" + "é" * 600
-    pages = [(1, "http://a/\r\nx", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", long)]
+    pages = [(1, "http://a/\r\nx", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "http://é.example/ü?q=a%20b", None), (None, "u", long)]
     folder = run_folder(spark, "archives-test")
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, path string")
     whole = web_archives.write_archives(table, folder)
@@ -236,6 +236,7 @@ def test_web_archives_round_trip(spark):
         data = (html or "").encode()
         refers = 2 if html == long and i != 2 else None
         expected.add((i, len(data), hashlib.sha1(data).hexdigest(), "revisit" if refers else "response", refers, None if refers else data))
+    assert {r.page_id: r.url for r in rows} == {i: (url or "").replace("\r\n", "%0D%0A") for i, url, _ in pages}
     assert {(*r[:5], r[5] or (None if r[3] == "revisit" else b"")) for r in found} == expected
 
 
