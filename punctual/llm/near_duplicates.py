@@ -266,23 +266,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     groups = spark.read.parquet(f"{folder}/candidates")
 
     members = groups.join(texts.select("node", "row", "n"), "node")
-    sizes = members.groupBy("component").agg(F.sum("n").alias("total"))
-    members.join(sizes, "component").select(
-        "node", "row", "n", F.col("component").alias("candidates"), (F.col("total") > BLOCK_SHINGLES).alias("large")
-    ).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+    members.groupBy("component").agg(F.sum("n").alias("total")).where(F.col("total") > BLOCK_SHINGLES).select(
+        "component"
+    ).write.parquet(f"{folder}/large")
+    large = spark.read.parquet(f"{folder}/large")
 
     def sets(chosen: DataFrame) -> DataFrame:
-        found = docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row")
-        return _candidate_sets(found, shingle)
-
-    links = sets(members.where("not large")).groupBy("candidates").applyInArrow(
-        _links_in_cell(percent), "u long, v long"
-    )
-    large = members.where("large")
-    if not large.isEmpty():
-        sets(large).select("node", "shingles").write.parquet(f"{folder}/sets")
-        keys.join(large.select("node", "n"), "node").write.parquet(f"{folder}/keys")
+        chosen = chosen.select("node", "row", F.col("component").alias("candidates"))
+        return _candidate_sets(docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row"), shingle)
+
+    any_large = not large.isEmpty()
+    small = members.join(large, "component", "left_anti") if any_large else members
+    links = sets(small).groupBy("candidates").applyInArrow(_links_in_cell(percent), "u long, v long")
+    if any_large:
+        members = members.join(large, "component")
+        sets(members).select("node", "shingles").write.parquet(f"{folder}/sets")
+        keys.join(members.select("node", "n"), "node").write.parquet(f"{folder}/keys")
         links = links.union(
             _large_group_links(
                 spark.read.parquet(f"{folder}/keys"), spark.read.parquet(f"{folder}/sets"), percent, folder
