@@ -6,7 +6,7 @@ plans to take the next train of another; the change holds if that train left lat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.operators.arrivals import last_reports
@@ -47,27 +47,27 @@ def connection_reliability(
     at least ``shortest`` seconds lay between the actual times. Connections of which one
     actual time is unknown don't count.
 
-    Which departure is next depends on the station and the second alone. It is found once for
-    every second with an arrival, so that the search is bounded by the clock, however many trains run.
+    Arrivals and departures are read once in the order of the clock, from the latest on, so that
+    the work grows with the trains and the routes that they meet, not with the pairs of trains.
     """
     station_of = stations(stops)
     arrivals, departures = (_calls(realtime, event, station_of) for event in ("came", "left"))
-    first = F.min(F.struct("due", "trip_id", "stop_id", "actual")).alias("next")
-    leaving = departures.groupBy("station_id", "route_id", "due").agg(first).select(
-        "station_id", F.col("route_id").alias("to_route_id"), "next", F.floor(F.col("due") / longest).alias("span")
-    )
     # A departure in reach lies in the arrival's span of the clock or in the one after it.
     span = F.floor(F.col("due") / longest)
-    moments = arrivals.select("station_id", "due").distinct().withColumn("span", F.explode(F.array(span, span + 1)))
-    wait = F.col("next.due") - F.col("due")
-    following = (
-        moments.join(leaving, ["station_id", "span"])
-        .filter(wait.between(shortest, longest))
-        .groupBy("station_id", "due", "to_route_id")
-        .agg(F.min("next").alias("next"))
+    leaving = departures.withColumns(
+        {"span": F.explode(F.array(span - 1, span)), "next": F.struct("due", "trip_id", "stop_id", "actual")}
+    ).select("station_id", "span", F.col("route_id").alias("to_route_id"), "next", F.col("due").alias("ready"))
+    waiting = (
+        arrivals.filter("actual IS NOT NULL")
+        .select("station_id", span.alias("span"), "route_id", "due", "actual", (F.col("due") + shortest).alias("ready"))
+        .join(leaving.select("station_id", "span", "to_route_id").distinct(), ["station_id", "span"])
+        .filter("route_id != to_route_id")
     )
-    changes = arrivals.filter("actual IS NOT NULL").join(following, ["station_id", "due"])
-    changes = changes.filter("route_id != to_route_id AND next.actual IS NOT NULL")
+    # The default frame: all rows that are as late or later.
+    later = Window.partitionBy("station_id", "span", "to_route_id").orderBy(F.desc("ready"))
+    changes = waiting.unionByName(leaving, allowMissingColumns=True).withColumn("next", F.min("next").over(later))
+    wait = F.col("next.due") - F.col("due")
+    changes = changes.filter((wait <= longest) & F.col("next.actual").isNotNull())
     kept = F.count_if(F.col("next.actual") - F.col("actual") >= shortest)
     return changes.groupBy("station_id", F.col("route_id").alias("from_route_id"), "to_route_id").agg(
         F.count("*").alias("connections"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import json
+import re
 import zipfile
 
 import pytest
@@ -15,7 +16,7 @@ from punctual.functions import clock
 from punctual.functions.numbers import as_number
 from punctual.functions.updates import explode_stop_updates
 from punctual.models.training import NotEnoughRows, accuracy, chronological_split, holdout_size
-from punctual.operators import features, punctuality, quality
+from punctual.operators import connections, features, punctuality, quality
 from punctual.operators.dedupe import dedupe_latest
 from punctual.operators.storage import quarantine_append, read_path_table
 from punctual.session import run_folder
@@ -144,6 +145,28 @@ def test_trailing_figures_null_routes_and_repeated_untimed_rows(spark):
     assert got[1] == (10.0, 1.0)
 
 
+def test_connections_are_found_without_pairing_trains_by_time(spark, capsys):
+    # Trip updates made up for the test: every minute a train of A arrives and one of B leaves.
+    def update(route, i, event, due):
+        call = [{"stopId": "s", event: {"time": str(due), "delay": 0}}]
+        return f"{route}{i}", route, "v", 100_000, json.dumps(call)
+
+    rows = [update("A", i, "arrival", i * 60) for i in range(40)] + [update("B", i, "departure", i * 60 + 30) for i in range(40)]
+    realtime = spark.createDataFrame(
+        rows, "trip_id string, route_id string, vehicle_id string, trip_timestamp long, stop_time_updates_json string"
+    )
+    stops = spark.createDataFrame(
+        [("s", "station", dt.datetime(2026, 3, 1), "f")],
+        "stop_id string, parent_station string, _ingested_at timestamp, _source_file string",
+    )
+    found = connections.connection_reliability(realtime, stops)
+    # The last two arrivals are too late for any departure.
+    assert [tuple(r) for r in found.collect()] == [("station", "A", "B", 38, 38, 1.0, 150.0)]
+    found.explain(True)
+    joins = re.findall(r"Join .*", capsys.readouterr().out)
+    assert joins and not [j for j in joins if "due" in j]
+
+
 def test_schedule_join_keeps_null_key_and_repeated_updates(spark):
     updates = spark.createDataFrame(
         [("t1", "s1", 5), ("t1", None, 7), ("t1", None, 7), (None, "s1", 9), (None, None, None),
