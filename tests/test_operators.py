@@ -145,6 +145,19 @@ def test_trailing_figures_null_routes_and_repeated_untimed_rows(spark):
     assert got[1] == (10.0, 1.0)
 
 
+def test_trailing_figures_take_one_pass_however_long_the_lookback(spark, capsys):
+    span = 168 * 3600
+    rows = [("R", i * 50_021 - 300_000, i % 7 * 100 if i % 5 else None, i % 3 == 0 if i % 4 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "route_id string, event_epoch long, actual_delay_seconds int, on_time boolean")
+    out = features.trailing_route_figures(df, 168)
+    got = [(r.route_avg_delay_recent, r.route_pct_on_time_recent) for r in out.orderBy("event_epoch").collect()]
+    assert got == _brute_trailing(rows, span)
+    out.explain(True)
+    # A frame that begins some seconds back is summed anew for every row.
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", capsys.readouterr().out)
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
 def test_connections_are_found_without_pairing_trains_by_time(spark, capsys):
     # Trip updates made up for the test: every minute a train of A arrives and one of B leaves.
     def update(route, i, event, due):
