@@ -58,7 +58,7 @@ def refresh(
     stored = read_path_table(spark, f"{out_dir}/gold/fact_on_time_performance")
     overwrite_snapshot(punctuality.route_daily_performance(stored),
                        f"{out_dir}/gold/agg_route_daily_performance")
-    overwrite_snapshot(features.delay_features(stored, LOOKBACK_HOURS),
+    overwrite_snapshot(features.delay_features(stored, LOOKBACK_HOURS, features.tasks_for(stored)),
                        f"{out_dir}/gold/ml_features_trip_delay")
     for name in ("fact_on_time_performance", "agg_route_daily_performance",
                  "ml_features_trip_delay"):

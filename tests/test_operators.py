@@ -145,6 +145,17 @@ def test_trailing_figures_null_routes_and_repeated_untimed_rows(spark):
     assert got[1] == (10.0, 1.0)
 
 
+def test_trailing_figures_are_summed_in_more_tasks_as_rows_grow(spark, capsys):
+    assert [features.tasks_for(spark.range(n)) for n in (0, 100_000, 250_000)] == [1, 1, 3]
+    rows = [("RQ"[i % 2], i * 1_801, i % 7 * 100, i % 3 == 0) for i in range(80)]
+    df = spark.createDataFrame(rows, "route_id string, event_epoch long, actual_delay_seconds int, on_time boolean")
+    out = features.trailing_route_figures(df, 3, tasks=3)
+    got = [(r.route_avg_delay_recent, r.route_pct_on_time_recent) for r in out.orderBy("event_epoch").collect()]
+    assert got == _brute_trailing(rows, 10800)
+    out.explain()
+    assert re.search(r"hashpartitioning\(_route#\d+, _block#\d+L, 3\)", capsys.readouterr().out)
+
+
 def test_trailing_figures_take_one_pass_however_long_the_lookback(spark, capsys):
     span = 168 * 3600
     rows = [("R", i * 50_021 - 300_000, i % 7 * 100 if i % 5 else None, i % 3 == 0 if i % 4 else None) for i in range(60)]
