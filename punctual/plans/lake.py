@@ -155,8 +155,9 @@ def _merge(spark: SparkSession, lake: str, name: str, incoming: DataFrame):
             None if df is None else df.filter(F.col(STATUS) == VALID).select(*SHOWN[name])
             for df in (changed, replaced)
         )
-        differing = now if before is None else now.exceptAll(before).unionByName(before.exceptAll(now))
-        differing = differing.checkpoint()
+        differing = now
+        if before is not None:
+            differing = now.exceptAll(before).unionByName(before.exceptAll(now)).checkpoint()
     return rows, days, changed, differing
 
 
@@ -196,7 +197,7 @@ def update_tables(
     if fact_days:
         _log(spark, lake, clock, "fact", fact_days)
     for name, (rows, days, changed, _) in merged.items():
-        replace_partitions(rows, f"{lake}/newest/{name}", DAY, days)
+        replace_partitions(rows, f"{lake}/newest/{name}", DAY, days, staged=rows is changed)
         rejected = changed.filter(F.col(STATUS) == INVALID).drop(STATUS, DAY)
         quarantine_append(spark, rejected, f"{lake}/quarantine/{name}")
     changed_times = "stop_times" in merged and not merged["stop_times"][3].isEmpty()
@@ -225,15 +226,14 @@ def _update_gold(
     for low, high in [*before.values(), *after.values()]:
         feature_days |= _near(spans, low, high + lookback)
     _log(spark, lake, clock, "features", feature_days)
-    replace_partitions(fact, f"{lake}/gold/{FACT}", "service_date", fact_days)
+    replace_partitions(fact, f"{lake}/gold/{FACT}", "service_date", fact_days, staged=True)
     daily = punctuality.route_daily_performance(fact)
     replace_partitions(daily, f"{lake}/gold/{DAILY}", "service_date", fact_days)
     needed = set(feature_days)
     for day in feature_days & spans.keys():
         needed |= _near(spans, spans[day][0] - lookback, spans[day][1])
-    rows = features.delay_features(
-        gold_table(spark, lake, FACT).filter(_on_days("service_date", needed)), LOOKBACK_HOURS
-    )
+    seen = gold_table(spark, lake, FACT).filter(_on_days("service_date", needed))
+    rows = features.delay_features(seen, LOOKBACK_HOURS, features.tasks_for(seen))
     replace_partitions(rows.filter(_on_days("service_date", feature_days)),
                        f"{lake}/gold/{FEATURES}", "service_date", feature_days)
 

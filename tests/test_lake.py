@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from punctual.operators import features, punctuality
 from punctual.operators.cleaning import cleaned
+from punctual.operators.storage import read_path_table, replace_partitions
 from punctual.plans import ingest, lake
+from punctual.session import run_folder, shared_folder
 from punctual.settings import BRONZE_TABLES, RULES
 from punctual.sources import feeds
 from tests.conftest import data_dir
@@ -170,3 +172,14 @@ def test_later_listings_leave_out_old_run_folders(spark, tmp_path, monkeypatch):
     assert lake.refresh(spark, landing, store, CLOCK + dt.timedelta(hours=1)) == {"realtime": n}
     assert [r.path.split("run_id=")[1][:8] for r in read[0].collect()] == ["20260401"]
     assert lake.refresh(spark, landing, store, CLOCK + dt.timedelta(hours=2), None) == {"realtime": n}
+
+
+def test_partitions_from_a_checkpoint_are_not_stored_aside_again(spark):
+    shared_folder(spark)
+    kept = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    path = run_folder(spark, "partitions")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "n int, day string").checkpoint()
+    before = set(os.listdir(kept))
+    replace_partitions(rows, path, "day", {"a", "b", "c", "d"}, staged=True)
+    assert set(os.listdir(kept)) == before
+    assert _rows(read_path_table(spark, path)) == _rows(rows)
