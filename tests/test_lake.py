@@ -183,3 +183,15 @@ def test_partitions_from_a_checkpoint_are_not_stored_aside_again(spark):
     replace_partitions(rows, path, "day", {"a", "b", "c", "d"}, staged=True)
     assert set(os.listdir(kept)) == before
     assert _rows(read_path_table(spark, path)) == _rows(rows)
+
+
+def test_archives_of_bronze_rows_are_read_once_per_file(spark, capsys):
+    folder = run_folder(spark, "seen")
+    source = "abfss://a@b/gtfs/schedule/run_id=1/google_transit.zip/stops.txt"
+    for table in ("stops", "routes"):
+        spark.createDataFrame([(source,)] * 3, "_source_file string").write.parquet(f"{folder}/{table}.parquet")
+    files = spark.createDataFrame([(f"/landing/gtfs/schedule/run_id={i}/google_transit.zip",) for i in (1, 2)], "path string")
+    new = ingest.unseen_archives(spark, files, [folder])
+    assert [r.path for r in new.collect()] == ["/landing/gtfs/schedule/run_id=2/google_transit.zip"]
+    new.explain(True)
+    assert "Aggregate [_source_file" in capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
