@@ -12,6 +12,7 @@ import math
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from punctual.models import training
 from punctual.models.monitoring import (
     accuracy_drift,
     calibration_table,
@@ -249,3 +250,32 @@ def test_runs_at_the_same_time_get_versions_of_their_own(spark):
         list(pool.map(registry.set_alias, versions))
     assert sorted(versions) == [str(n) for n in range(1, 9)]
     assert registry.aliases().select("seq").distinct().count() == 8
+
+
+def delays(spark, n):
+    """Training rows whose trips are late where the route's recent delay is long, but for one in ten."""
+    delay = F.xxhash64("id") % 100_000 / 100
+    late = (delay > 300) != (F.col("id") % 10 == 0)
+    return spark.range(n).select(
+        (F.col("id") % 24).cast("int").alias("hour_of_day"),
+        (F.col("id") % 7 + 1).cast("int").alias("day_of_week"),
+        delay.alias("route_avg_delay_recent"),
+        F.lit(0.5).alias("route_pct_on_time_recent"),
+        (~late).alias("on_time"),
+    )
+
+
+def test_a_forest_keeps_its_size_in_rows_but_learns_from_all(spark):
+    rows = delays(spark, 60_000)
+    merged, bins = training.merge_alike(rows, 60_000, 500)
+    got = merged.groupBy("on_time").agg(F.sum("weight").alias("n"), F.max("weight").alias("most")).collect()
+    assert {r.on_time: r.n for r in got} == {r.on_time: r["count"] for r in rows.groupBy("on_time").count().collect()}
+    assert max(r.most for r in got) <= 120
+    combinations = bins.transform(rows).select("hour_of_day", "day_of_week", "route_avg_delay_recent_bin", "on_time")
+    assert merged.count() <= 500 + combinations.distinct().count()
+
+    for merge_above in (500, 60_000):  # merged, and as they are
+        model = training.fit_forest(rows, merge_above=merge_above, num_trees=10)
+        scored = training.with_predictions(model, rows)
+        assert scored.columns == [*rows.columns, "probability_on_time", "predicted_on_time"]
+        assert scored.filter("predicted_on_time = on_time").count() > 0.87 * 60_000
