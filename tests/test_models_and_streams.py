@@ -279,3 +279,13 @@ def test_a_forest_keeps_its_size_in_rows_but_learns_from_all(spark):
         scored = training.with_predictions(model, rows)
         assert scored.columns == [*rows.columns, "probability_on_time", "predicted_on_time"]
         assert scored.filter("predicted_on_time = on_time").count() > 0.87 * 60_000
+
+
+def test_tasks_of_the_time_split_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 100)
+    rows = spark.range(2_000).select(
+        F.col("id").alias("event_epoch"), *[F.col("id").cast("string").alias(c) for c in ("trip_id", "stop_sequence", "stop_id")]
+    )
+    split, _, _ = training.chronological_split(rows)
+    sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 300
